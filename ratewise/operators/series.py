@@ -82,20 +82,25 @@ def _drop_internal(df: DataFrame, keys: _Keys) -> DataFrame:
     return df.drop(*keys.internal())
 
 
-def _flag_rises(keyed: DataFrame, keys: _Keys) -> DataFrame:
-    """Stage 1 on keyed rows: adds ``previous_rate`` and ``increased``."""
+def _flag_rises(keyed: DataFrame, keys: _Keys, with_previous_date: bool = False) -> DataFrame:
+    """Stage 1 on keyed rows: adds ``previous_rate`` and ``increased`` (and optionally ``previous_date``)."""
     w = Window.partitionBy(*keys.day).orderBy(F.col(RATE).asc_nulls_last())
     rows = keyed.withColumns({"_pos": F.row_number().over(w), "_lag": F.lag(RATE).over(w)})
     # The last row of a day in rate order: a NULL rate if the day has one, else its largest rate.
-    days = keyed.groupBy(*keys.day).agg(
+    days = keyed.groupBy(*keys.day, DATE).agg(
         F.when(F.count(F.lit(1)) > F.count(RATE), F.lit(None)).otherwise(F.max(RATE)).alias("_last")
     )
-    days = days.select(*keys.day, F.lag("_last").over(keys.over_series()).alias("_prev_last"))
-    out = rows.join(days, keys.day)
-    prev = F.when(F.col("_pos") == 1, F.col("_prev_last")).otherwise(F.col("_lag"))
-    return out.withColumn("previous_rate", prev).withColumn("increased", F.col(RATE) > F.col("previous_rate")).drop(
-        "_pos", "_lag", "_prev_last"
+    sw = keys.over_series()
+    days = days.select(
+        *keys.day, F.lag("_last").over(sw).alias("_prev_last"), F.lag(DATE).over(sw).alias("_prev_day")
     )
+    out = rows.join(days, keys.day)
+    first = F.col("_pos") == 1
+    out = out.withColumn("previous_rate", F.when(first, F.col("_prev_last")).otherwise(F.col("_lag")))
+    out = out.withColumn("increased", F.col(RATE) > F.col("previous_rate"))
+    if with_previous_date:
+        out = out.withColumn("previous_date", F.when(first, F.col("_prev_day")).otherwise(F.col(DATE)))
+    return out.drop("_pos", "_lag", "_prev_last", "_prev_day")
 
 
 def _flag_streaks(rises: DataFrame, keys: _Keys) -> DataFrame:
@@ -188,6 +193,7 @@ def _group_days(flags: DataFrame, keys: _Keys) -> tuple[DataFrame, DataFrame]:
         F.count(F.lit(1)).alias("_rows"),
         F.min(RATE).alias("_min"),
         F.max(RATE).alias("_max"),
+        F.max(F.col("streak_part").cast("int")).alias("_part"),
     )
     days = days.withColumn("streak_group_id", F.sum("_c").over(keys.over_series()).cast("bigint"))
     return s, days
@@ -207,6 +213,12 @@ def rise_flags(rates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _drop_internal(_flag_rises(_keyed_rates(rates, keys), keys), keys)
 
 
+def rise_flags_with_gaps(rates: DataFrame) -> DataFrame:
+    """Rise flags plus ``previous_date``, the date of the previous observation (NULL on a first row)."""
+    keys = _Keys()
+    return _drop_internal(_flag_rises(_keyed_rates(rates, keys), keys, with_previous_date=True), keys)
+
+
 def streak_flags(rates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rise flags, deduplicated, with ``streak_part`` and ``start_increase``."""
     keys = _Keys(by)
@@ -230,7 +242,7 @@ def streak_days(rates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     keys = _Keys(by)
     _, days = _group_days(_flag_streaks(_flag_rises(_keyed_rates(rates, keys), keys), keys), keys)
-    return days.select(*keys.series, SYM, DATE, "streak_group_id", "_rows", "_min", "_max")
+    return days.select(*keys.series, SYM, DATE, "streak_group_id", "_rows", "_min", "_max", "_part")
 
 
 def segments_from_days(days: DataFrame, by: Sequence[str] = (), before: Column | None = None) -> DataFrame:

@@ -1,0 +1,10 @@
+"""Plain-SQL statements of what the queries return, gathered by query name.
+
+Each statement is defined beside the code it checks; this module only
+collects them. They run in DuckDB over the raw tables registered as views
+under their table names.
+"""
+
+from __future__ import annotations
+
+ORACLE_SQL: dict[str, str] = {}
