@@ -42,13 +42,12 @@ def date_text_is_valid(text: Column) -> Column:
 
     NULL text gives NULL, which callers treat as "not invalid".
     """
-    t = F.trim(text)
-    return t.rlike(DATE_TEXT_PATTERN) & F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd").isNotNull()
+    return F.trim(text).rlike(DATE_TEXT_PATTERN) & parse_rate_date(text).isNotNull()
 
 
 def parse_rate_date(text: Column) -> Column:
     """Calendar date that a date text begins with; the time of day is dropped."""
-    return F.try_to_date(F.substring(F.trim(text), 1, 10), "yyyy-MM-dd")
+    return F.substring(F.trim(text), 1, 10).try_cast("date")
 
 
 def time_of_day(text: Column) -> Column:

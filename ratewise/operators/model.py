@@ -25,28 +25,35 @@ def _bad_rate(x: Column) -> Column:
     return x.isNotNull() & ~E.rate_is_valid(x)
 
 
-def _guarded(value: Column, date_text: Column, rate: Column) -> Column:
-    """``value``, unless the row's date text or rate is invalid, in which case the job fails."""
-    return (
-        F.when(_bad_date(date_text), F.raise_error(F.concat(F.lit("invalid date text: "), date_text)))
-        .when(_bad_rate(rate), F.raise_error(F.concat(F.lit("rate out of range: "), rate.cast("string"))))
-        .otherwise(value)
-    )
-
-
 def exchange_rates(raw: DataFrame, rate_type: str = E.RATE_TYPE) -> DataFrame:
     """Typed rates: ``currency_symbol`` as given, ``rate_date`` as a date, ``exchange_rate`` fixed point.
 
     The symbol is not trimmed or case-folded. The date is the calendar date the
     text begins with; any time of day is dropped. A date text that is not a real
     date, or a rate that is NaN, infinite or at least 1e10 in magnitude, fails
-    the job.
+    the job. The row's validity is computed once and guards both typed columns.
     """
     d, x = F.col("date"), F.col("exchange_rate")
-    return raw.select(
+    checked = raw.select(
+        F.col("currency"),
+        d,
+        x,
+        E.parse_rate_date(d).alias("_day"),
+        F.when(_bad_date(d), F.lit(1)).when(_bad_rate(x), F.lit(2)).alias("_bad"),
+    )
+    bad = F.col("_bad")
+
+    def guarded(value):
+        return (
+            F.when(bad == 1, F.raise_error(F.concat(F.lit("invalid date text: "), d)))
+            .when(bad == 2, F.raise_error(F.concat(F.lit("rate out of range: "), x.cast("string"))))
+            .otherwise(value)
+        )
+
+    return checked.select(
         F.col("currency").alias("currency_symbol"),
-        _guarded(E.parse_rate_date(d), d, x).alias("rate_date"),
-        _guarded(x.cast(rate_type), d, x).alias("exchange_rate"),
+        guarded(F.col("_day")).alias("rate_date"),
+        guarded(x.cast(rate_type)).alias("exchange_rate"),
     )
 
 
@@ -80,13 +87,12 @@ def split_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def deliveries_as_rates(deliveries: DataFrame, keep_batch: bool = False) -> DataFrame:
     """Type delivered rows like raw rows, optionally keeping ``batch_id``."""
-    typed = exchange_rates(deliveries.select("currency", "currency_name", "date", "exchange_rate", "batch_id"))
     if not keep_batch:
-        return typed
-    d, x = F.col("date"), F.col("exchange_rate")
-    return deliveries.select(
-        F.col("currency").alias("currency_symbol"),
-        _guarded(E.parse_rate_date(d), d, x).alias("rate_date"),
-        _guarded(x.cast(E.RATE_TYPE), d, x).alias("exchange_rate"),
-        F.col("batch_id"),
+        return exchange_rates(deliveries)
+    typed = exchange_rates(deliveries.withColumn("currency", F.struct("currency", "batch_id")))
+    return typed.select(
+        F.col("currency_symbol.currency").alias("currency_symbol"),
+        "rate_date",
+        "exchange_rate",
+        F.col("currency_symbol.batch_id").alias("batch_id"),
     )

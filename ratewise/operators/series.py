@@ -78,16 +78,27 @@ class _Keys:
         return ["_sn", "_s", "_dn", "_d"]
 
 
+def _shared(df: DataFrame, keys: _Keys) -> DataFrame:
+    """Shuffle ``df`` by (symbol, date) once, for both the row-level windows and the day summary.
+
+    Each stage reads its input twice: once for windows within a day, once for
+    the day summary joined back to it. Both read this one shuffle, so the work
+    above it runs once instead of once per branch.
+    """
+    return df.repartition(*keys.day)
+
+
 def _drop_internal(df: DataFrame, keys: _Keys) -> DataFrame:
     return df.drop(*keys.internal())
 
 
 def _flag_rises(keyed: DataFrame, keys: _Keys, with_previous_date: bool = False) -> DataFrame:
     """Stage 1 on keyed rows: adds ``previous_rate`` and ``increased`` (and optionally ``previous_date``)."""
+    keyed = _shared(keyed, keys)
     w = Window.partitionBy(*keys.day).orderBy(F.col(RATE).asc_nulls_last())
     rows = keyed.withColumns({"_pos": F.row_number().over(w), "_lag": F.lag(RATE).over(w)})
     # The last row of a day in rate order: a NULL rate if the day has one, else its largest rate.
-    days = keyed.groupBy(*keys.day, DATE).agg(
+    days = keyed.groupBy(*keys.day, *keys.by, SYM, DATE).agg(
         F.when(F.count(F.lit(1)) > F.count(RATE), F.lit(None)).otherwise(F.max(RATE)).alias("_last")
     )
     sw = keys.over_series()
@@ -105,7 +116,7 @@ def _flag_rises(keyed: DataFrame, keys: _Keys, with_previous_date: bool = False)
 
 def _flag_streaks(rises: DataFrame, keys: _Keys) -> DataFrame:
     """Stage 2 on keyed rows: adds ``streak_part`` and ``start_increase``."""
-    d = rises.select(*keys.day, SYM, DATE, RATE, "increased").distinct()
+    d = _shared(rises.select(*keys.day, SYM, DATE, RATE, "increased"), keys).distinct()
     rise = E.is_true(F.col("increased"))
     flag_order = F.when(F.col("increased").isNull(), 0).when(F.col("increased"), 1).otherwise(2)
     w = Window.partitionBy(*keys.day).orderBy(F.col(RATE).asc_nulls_last(), flag_order)
@@ -137,23 +148,19 @@ def _flag_streaks(rises: DataFrame, keys: _Keys) -> DataFrame:
             "_trail": F.col("_n") - F.coalesce(F.col("_last_nr"), F.lit(0)),
         }
     )
-    not_all = F.when(F.col("_all"), 0).otherwise(1)
-    days = days.withColumns(
-        {
-            "_g": F.sum(not_all).over(keys.over_series().rowsBetween(_UNB, _CUR)),
-            "_h": F.sum(not_all).over(keys.over_series(True).rowsBetween(_UNB, _CUR)),
-        }
-    )
+    # Rises running up to the end of each day (through days that are all rises) and running on
+    # from the start of each day: running sums of day sizes, offset at the nearest day that is
+    # not all rises. One ascending and one descending pass over the series' days.
+    brk = ~F.col("_all")
+    up = keys.over_series().rowsBetween(_UNB, _CUR)
+    down = keys.over_series(True).rowsBetween(_UNB, _CUR)
+    days = days.withColumns({"_upn": F.sum("_n").over(up), "_downn": F.sum("_n").over(down)})
     days = days.withColumns(
         {
-            # Rises running up to the end of this day, through days that are all rises.
-            "_out": F.sum(F.when(F.col("_all"), F.col("_n")).otherwise(F.col("_trail"))).over(
-                keys.over_series(False, "_g").rowsBetween(_UNB, _CUR)
-            ),
-            # Rises running on from the start of this day, through days that are all rises.
-            "_fwd": F.sum(F.when(F.col("_all"), F.col("_n")).otherwise(F.col("_lead"))).over(
-                keys.over_series(True, "_h").rowsBetween(_UNB, _CUR)
-            ),
+            "_out": F.col("_upn")
+            + F.coalesce(F.last(F.when(brk, F.col("_trail") - F.col("_upn")), ignorenulls=True).over(up), F.lit(0)),
+            "_fwd": F.col("_downn")
+            + F.coalesce(F.last(F.when(brk, F.col("_lead") - F.col("_downn")), ignorenulls=True).over(down), F.lit(0)),
         }
     )
     sw = keys.over_series()
@@ -161,7 +168,7 @@ def _flag_streaks(rises: DataFrame, keys: _Keys) -> DataFrame:
         *keys.day,
         F.col("_last_nr"),
         F.coalesce(F.lag("_out").over(sw), F.lit(0)).alias("_in_run"),
-        F.coalesce(F.lead("_fwd").over(sw), F.lit(0)).alias("_after_run"),
+        F.coalesce(F.lag("_fwd").over(keys.over_series(True)), F.lit(0)).alias("_after_run"),
         F.lag("_last_inc").over(sw).alias("_prev_last_inc"),
     )
     out = d.join(days, keys.day)
@@ -186,7 +193,7 @@ def _flag_streaks(rises: DataFrame, keys: _Keys) -> DataFrame:
 
 def _group_days(flags: DataFrame, keys: _Keys) -> tuple[DataFrame, DataFrame]:
     """Stage 3 on keyed rows: (deduplicated rows, per-day summary with ``streak_group_id``)."""
-    s = flags.select(*keys.day, SYM, DATE, RATE, "streak_part", "start_increase").distinct()
+    s = _shared(flags.select(*keys.day, SYM, DATE, RATE, "streak_part", "start_increase"), keys).distinct()
     continues = F.col("streak_part") & F.col("start_increase").eqNullSafe(False)
     days = s.groupBy(*keys.day, SYM, DATE).agg(
         F.sum(F.when(continues, 0).otherwise(1)).alias("_c"),
