@@ -18,8 +18,8 @@ RATES_CTE = """rates AS (
 
 def exact_ratio(num: str, den: str, scale: int, in_scale: int = 10, times: int = 1) -> str:
     """``num * times / den`` rounded half away from zero to ``scale`` decimals, on 128-bit integers."""
-    a = f"(CAST(({num}) * {10 ** in_scale} AS HUGEINT) * {times})"
-    b = f"CAST(({den}) * {10 ** in_scale} AS HUGEINT)"
+    a = f"(CAST(CAST(({num}) AS DECIMAL(38,{in_scale})) * {10 ** in_scale} AS HUGEINT) * {times})"
+    b = f"CAST(CAST(({den}) AS DECIMAL(38,{in_scale})) * {10 ** in_scale} AS HUGEINT)"
     n = f"(abs({a}) * CAST({10 ** scale} AS HUGEINT))"
     d = f"abs({b})"
     q = f"({n} // {d} + CASE WHEN 2 * ({n} % {d}) >= {d} THEN 1 ELSE 0 END)"
