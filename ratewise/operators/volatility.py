@@ -34,10 +34,19 @@ def monthly_ranges(rates: DataFrame) -> DataFrame:
     Grouped with partial aggregation, so a heavily quoted currency is reduced
     to one row per month on each task before any shuffle.
     """
-    g = rates.groupBy(SYM, E.month_label(F.col("rate_date")).alias("rate_month")).agg(
+    return ranges_from_extremes(month_extremes(rates))
+
+
+def month_extremes(rates: DataFrame) -> DataFrame:
+    """Lowest (``_lo``) and highest (``_hi``) rate per currency and month; also usable as streaming state."""
+    return rates.groupBy(SYM, E.month_label(F.col("rate_date")).alias("rate_month")).agg(
         F.min("exchange_rate").alias("_lo"), F.max("exchange_rate").alias("_hi")
     )
-    return g.select(SYM, "rate_month", E.percent_range(F.col("_lo"), F.col("_hi")).alias("pct_variance"))
+
+
+def ranges_from_extremes(extremes: DataFrame) -> DataFrame:
+    """Monthly percent ranges from the per-month extremes."""
+    return extremes.select(SYM, "rate_month", E.percent_range(F.col("_lo"), F.col("_hi")).alias("pct_variance"))
 
 
 def high_range_months(monthly: DataFrame, threshold=THRESHOLD) -> DataFrame:

@@ -42,7 +42,12 @@ def volatility_metrics(rates: DataFrame, threshold=THRESHOLD) -> DataFrame:
 
 def volatility_report(rates: DataFrame, threshold=THRESHOLD, k: int = 5) -> DataFrame:
     """Top ``k`` by peak monthly range, then top ``k`` by number of months above ``threshold``."""
-    metrics = volatility_metrics(rates, threshold)
+    return volatility_report_from_monthly(volatility.monthly_ranges(rates), threshold, k)
+
+
+def volatility_report_from_monthly(monthly: DataFrame, threshold=THRESHOLD, k: int = 5) -> DataFrame:
+    """The volatility report from a table of monthly ranges (``currency_symbol, rate_month, pct_variance``)."""
+    metrics = volatility.volatility_metrics(monthly, threshold)
     return ranking.stack_leaderboards(
         metrics, ["max_variance_rank", "high_months_rank"], k, columns=VOLATILITY_COLUMNS
     )
@@ -60,7 +65,12 @@ def gain_today_and_prior(rates: DataFrame, as_of=None) -> DataFrame:
 
 def daily_rank_report(rates: DataFrame, as_of=None, k: int = 10) -> DataFrame:
     """Today's top ``k`` currencies by mean streak gain, each with its rank as of the previous day."""
-    paired = gain_today_and_prior(rates, as_of)
+    return daily_rank_from_days(series.streak_days(rates), as_of, k)
+
+
+def daily_rank_from_days(days: DataFrame, as_of=None, k: int = 10) -> DataFrame:
+    """The daily ranking from a per-day streak summary (see ``series.streak_days``)."""
+    paired = momentum.gain_today_and_prior(days, as_of)
     return ranking.top_k(paired, "avg_cons_perc_change_rank", k).select(*DAILY_COLUMNS).orderBy(
         F.col("avg_cons_perc_change_rank").asc_nulls_last(), F.col("currency_symbol").asc_nulls_last()
     )
