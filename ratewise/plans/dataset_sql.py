@@ -197,6 +197,51 @@ VOLATILITY_REPORT_AS_OF_SQL = _with(RATES_CTE, _CUT_RATES, _monthly_cte("rates_c
     "vol", VOLATILITY_COLS, "max_variance_rank", "high_months_rank", 5
 )
 
+CURRENT_STREAKS_SQL = _with(_chain_on(_CUT_RATES, "rates_cut")) + """, latest AS (
+    SELECT currency_symbol, max(rate_date) AS last_date FROM grouped GROUP BY 1
+), live AS (
+    SELECT DISTINCT g.currency_symbol, g.streak_group_id, l.last_date
+    FROM grouped g JOIN latest l ON g.currency_symbol = l.currency_symbol AND g.rate_date = l.last_date
+    WHERE g.streak_part
+)
+SELECT v.currency_symbol, s.streak_count AS streak_days, s.pct_chg, v.last_date
+FROM live v JOIN segments s ON s.currency_symbol = v.currency_symbol AND s.streak_group_id = v.streak_group_id"""
+
+_YEAR_RATES = """rates_year AS (SELECT * FROM rates WHERE rate_date IS NOT NULL)"""
+
+
+def _yearly_chain() -> str:
+    """The streak chain with every series cut at New Year: the symbol key carries the year."""
+    chain = _chain_on(_YEAR_RATES, "rates_year")
+    return chain.replace(
+        "PARTITION BY currency_symbol", "PARTITION BY currency_symbol, year(rate_date)"
+    ).replace(
+        "SELECT DISTINCT currency_symbol, rate_date", "SELECT DISTINCT currency_symbol, rate_date"
+    ).replace(
+        "GROUP BY currency_symbol, streak_group_id", "GROUP BY currency_symbol, year(rate_date), streak_group_id"
+    ).replace(
+        "SELECT currency_symbol, streak_group_id,\n           CAST(count(*) - 1",
+        "SELECT currency_symbol, year(rate_date) AS rate_year, streak_group_id,\n           CAST(count(*) - 1",
+    )
+
+
+YEARLY_MOMENTUM_RANKS_SQL = _with(_yearly_chain()) + f""", ygain AS (
+    SELECT CAST(rate_year AS INTEGER) AS rate_year, currency_symbol,
+           {mean_rounded("sum(pct_chg)", "count(*)", 4)} AS avg_cons_perc_change
+    FROM segments GROUP BY 1, 2
+), ylen AS (
+    SELECT CAST(rate_year AS INTEGER) AS rate_year, currency_symbol,
+           {mean_rounded("sum(streak_count)", "count(*)", 2, in_scale=0)} AS avg_cons_pos_days
+    FROM segments GROUP BY 1, 2
+), ym AS (
+    SELECT a.rate_year, a.currency_symbol, b.avg_cons_pos_days, a.avg_cons_perc_change
+    FROM ygain a LEFT JOIN ylen b ON a.rate_year = b.rate_year AND a.currency_symbol = b.currency_symbol
+)
+SELECT rate_year, currency_symbol, avg_cons_pos_days, avg_cons_perc_change,
+       rank() OVER (PARTITION BY rate_year ORDER BY avg_cons_pos_days DESC NULLS FIRST) AS avg_cons_pos_days_rank,
+       rank() OVER (PARTITION BY rate_year ORDER BY avg_cons_perc_change DESC NULLS FIRST) AS avg_cons_perc_change_rank
+FROM ym"""
+
 DUPLICATE_OBSERVATIONS_SQL = _with(RATES_CTE) + """SELECT currency_symbol, rate_date, count(*) AS rows,
        count(DISTINCT exchange_rate) AS distinct_rates, min(exchange_rate) AS min_rate, max(exchange_rate) AS max_rate
 FROM rates GROUP BY 1, 2 HAVING count(*) > 1"""
@@ -222,7 +267,7 @@ SELECT l.currency AS currency_symbol,
 FROM latest l"""
 INTRADAY_DAILY_SUMMARY_SQL = """WITH t AS (
     SELECT currency AS currency_symbol, CAST(substr(trim(date), 1, 10) AS DATE) AS rate_date,
-           CASE WHEN trim(substr(trim(date), 12)) = '' THEN '00:00:00' ELSE trim(substr(trim(date), 12)) END AS tod,
+           coalesce(nullif(trim(substr(trim(date), 12)), ''), '00:00:00') AS tod,
            CAST(exchange_rate AS DECIMAL(20,10)) AS exchange_rate
     FROM forex WHERE exchange_rate IS NOT NULL
 ), marked AS (
@@ -376,6 +421,8 @@ ORACLE_SQL: dict[str, str] = {
     "export_momentum_csv": MOMENTUM_REPORT_SQL,
     "momentum_leaders_with_ties": MOMENTUM_LEADERS_WITH_TIES_SQL,
     "momentum_report_as_of": MOMENTUM_REPORT_AS_OF_SQL,
+    "current_streaks": CURRENT_STREAKS_SQL,
+    "yearly_momentum_ranks": YEARLY_MOMENTUM_RANKS_SQL,
     "monthly_ranges": MONTHLY_RANGES_SQL,
     "high_range_months": HIGH_RANGE_MONTHS_SQL,
     "volatility_metrics": VOLATILITY_METRICS_SQL,
@@ -400,6 +447,7 @@ ORACLE_SQL: dict[str, str] = {
     "daily_feed_coverage": DAILY_FEED_COVERAGE_SQL,
     "currency_name_history": CURRENCY_NAME_HISTORY_SQL,
     "currency_latest_name": CURRENCY_LATEST_NAME_SQL,
+    "intraday_daily_summary": INTRADAY_DAILY_SUMMARY_SQL,
     "rate_returns": RATE_RETURNS_SQL,
     "rate_jumps": RATE_JUMPS_SQL,
     "series_newest_first": SERIES_NEWEST_FIRST_SQL,
