@@ -81,9 +81,9 @@ class _Keys:
 def _shared(df: DataFrame, keys: _Keys) -> DataFrame:
     """Shuffle ``df`` by (symbol, date) once, for both the row-level windows and the day summary.
 
-    Each stage reads its input twice: once for windows within a day, once for
-    the day summary joined back to it. Both read this one shuffle, so the work
-    above it runs once instead of once per branch.
+    Used where the input is not yet partitioned that way (the typed rates) and
+    where rows leave the chain as well as its summary: both branches then read
+    this one shuffle, so the work above it runs once instead of once per branch.
     """
     return df.repartition(*keys.day)
 
@@ -115,8 +115,15 @@ def _flag_rises(keyed: DataFrame, keys: _Keys, with_previous_date: bool = False)
 
 
 def _flag_streaks(rises: DataFrame, keys: _Keys) -> DataFrame:
-    """Stage 2 on keyed rows: adds ``streak_part`` and ``start_increase``."""
-    d = _shared(rises.select(*keys.day, SYM, DATE, RATE, "increased"), keys).distinct()
+    """Stage 2 on keyed rows: adds ``streak_part`` and ``start_increase``.
+
+    The input is already partitioned by (symbol, date), so this stage plans no
+    shuffle of the row-level data: its two branches (windows within a day and
+    the day summary) each read the previous stage's output. Recomputing that
+    output reads the same shuffle files again, which costs less than writing
+    and reading all rows through a new shuffle.
+    """
+    d = rises.select(*keys.day, SYM, DATE, RATE, "increased").distinct()
     rise = E.is_true(F.col("increased"))
     flag_order = F.when(F.col("increased").isNull(), 0).when(F.col("increased"), 1).otherwise(2)
     w = Window.partitionBy(*keys.day).orderBy(F.col(RATE).asc_nulls_last(), flag_order)
@@ -191,9 +198,14 @@ def _flag_streaks(rises: DataFrame, keys: _Keys) -> DataFrame:
     )
 
 
-def _group_days(flags: DataFrame, keys: _Keys) -> tuple[DataFrame, DataFrame]:
-    """Stage 3 on keyed rows: (deduplicated rows, per-day summary with ``streak_group_id``)."""
-    s = _shared(flags.select(*keys.day, SYM, DATE, RATE, "streak_part", "start_increase"), keys).distinct()
+def _group_days(flags: DataFrame, keys: _Keys, with_rows: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Stage 3 on keyed rows: (deduplicated rows, per-day summary with ``streak_group_id``).
+
+    When the rows are wanted too they are shuffled once and shared by both
+    branches; otherwise only the summary is read and no extra shuffle is planned.
+    """
+    s = flags.select(*keys.day, SYM, DATE, RATE, "streak_part", "start_increase")
+    s = (_shared(s, keys) if with_rows else s).distinct()
     continues = F.col("streak_part") & F.col("start_increase").eqNullSafe(False)
     days = s.groupBy(*keys.day, SYM, DATE).agg(
         F.sum(F.when(continues, 0).otherwise(1)).alias("_c"),
@@ -235,7 +247,8 @@ def streak_flags(rates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def streak_groups(rates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Streak flags, deduplicated again, with the ``streak_group_id`` of every row."""
     keys = _Keys(by)
-    rows, days = _group_days(_flag_streaks(_flag_rises(_keyed_rates(rates, keys), keys), keys), keys)
+    rows, days = _group_days(_flag_streaks(_flag_rises(_keyed_rates(rates, keys), keys), keys), keys,
+                             with_rows=True)
     out = rows.join(days.select(*keys.day, "streak_group_id"), keys.day)
     return _drop_internal(out, keys).select(*keys.by, SYM, DATE, RATE, "streak_part", "start_increase",
                                             "streak_group_id")
