@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions import expressions as E
 from ratewise.operators import ranking, series
+from ratewise.session import materialize
 
 SYM = series.SYM
 
@@ -192,7 +193,12 @@ def daily_rank_many(days: DataFrame, cutoffs: Sequence[_dt.date], k: int = 10) -
     rank is taken over all currencies with a streak: a missing prior gain
     ranks first, so a known one ranks after all missing ones and after the
     larger known ones of that cutoff.
+
+    ``days`` feeds two jobs (today's ranking, which is sized and checkpointed
+    first, and the prior gains), so it is checkpointed once here rather than
+    recomputed from the raw rows by each.
     """
+    days = materialize(days)
     today = _means(series.segments_from_days(days), ["_sn", "_s", SYM]).select(
         "_sn", "_s", SYM, "avg_cons_perc_change"
     )
