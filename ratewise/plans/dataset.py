@@ -81,6 +81,10 @@ def streak_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.streak_length_distribution(_rates(spark, data_dir))
 
 
+def streak_calendar_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.streak_calendar_heatmap(_rates(spark, data_dir))
+
+
 def current_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.current_streaks(_rates(spark, data_dir), AS_OF)
 

@@ -112,6 +112,12 @@ LONGEST_STREAK_PER_SYMBOL_SQL = _with(STREAK_CHAIN_CTES) + """SELECT currency_sy
        count(*) AS streaks
 FROM (SELECT *, max(streak_count) OVER (PARTITION BY currency_symbol) AS longest FROM segments)
 GROUP BY currency_symbol"""
+STREAK_CALENDAR_HEATMAP_SQL = _with(STREAK_CHAIN_CTES) + """SELECT currency_symbol, isoyear(day) AS iso_year,
+       weekofyear(day) AS iso_week, CAST(date_trunc('week', day) AS DATE) AS week_start,
+       count(DISTINCT day) AS streak_days
+FROM (SELECT currency_symbol, CAST(unnest(generate_series(start_date, end_date, INTERVAL 1 DAY)) AS DATE) AS day
+      FROM segments)
+GROUP BY 1, 2, 3, 4"""
 STREAK_LENGTH_DISTRIBUTION_SQL = _with(STREAK_CHAIN_CTES) + """SELECT streak_count, count(*) AS streaks,
        count(DISTINCT coalesce(currency_symbol, '') || CASE WHEN currency_symbol IS NULL THEN '1' ELSE '0' END) AS symbols
 FROM segments GROUP BY streak_count"""
@@ -416,6 +422,7 @@ ORACLE_SQL: dict[str, str] = {
     "streak_periods": STREAK_PERIODS_SQL,
     "longest_streak_per_symbol": LONGEST_STREAK_PER_SYMBOL_SQL,
     "streak_length_distribution": STREAK_LENGTH_DISTRIBUTION_SQL,
+    "streak_calendar_heatmap": STREAK_CALENDAR_HEATMAP_SQL,
     "momentum_metrics": MOMENTUM_METRICS_SQL,
     "momentum_report": MOMENTUM_REPORT_SQL,
     "export_momentum_csv": MOMENTUM_REPORT_SQL,

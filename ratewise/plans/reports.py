@@ -153,6 +153,30 @@ def streak_length_distribution(rates: DataFrame) -> DataFrame:
     )
 
 
+def streak_calendar_heatmap(rates: DataFrame) -> DataFrame:
+    """Per currency and ISO week, how many calendar days fall inside one of its streaks.
+
+    A streak covers every calendar day from its first to its last date; a day
+    shared by two streaks of a currency counts once. Days are expanded from the
+    per-streak summaries, not the row-level data, and both aggregations are keyed
+    by week as well as currency, so a heavily quoted currency spreads over many
+    tasks.
+    """
+    periods = series.streak_periods(rates)
+    day = F.explode(F.sequence(F.col("start_date"), F.col("end_date"))).alias("day")
+    days = periods.select("currency_symbol", day)
+    weekly = days.select(
+        "currency_symbol",
+        F.date_part(F.lit("YEAROFWEEK"), F.col("day")).cast("int").alias("iso_year"),
+        F.weekofyear("day").alias("iso_week"),
+        F.to_date(F.date_trunc("week", F.col("day"))).alias("week_start"),
+        "day",
+    )
+    return weekly.groupBy("currency_symbol", "iso_year", "iso_week", "week_start").agg(
+        F.count_distinct("day").cast("bigint").alias("streak_days")
+    )
+
+
 def current_streaks(rates: DataFrame, as_of) -> DataFrame:
     """Currencies whose latest row before ``as_of`` lies inside a streak, with the streak so far.
 
