@@ -222,3 +222,31 @@ def daily_rank_many(days: DataFrame, cutoffs: Sequence[_dt.date], k: int = 10) -
         "avg_cons_perc_change_rank",
         F.coalesce(F.col("_r"), F.lit(1)).cast("bigint").alias("avg_cons_perc_change_rank_yesterday"),
     )
+
+
+def rank_stability(days: DataFrame, cutoffs: Sequence[_dt.date]) -> DataFrame:
+    """Per currency: on how many cutoff dates its prior-gain rank equalled the rank one day earlier.
+
+    The rank at a date is taken over the currencies with a known mean streak
+    gain from the data dated before it, descending with gaps after ties. Both
+    the cutoff dates and the days before them are served by one pass of
+    ``prior_gains_at``; each date's ranking holds one row per currency, so the
+    window per date is bounded by the number of currencies, not of rows.
+    ``days_compared`` counts the dates ranked on both days.
+    """
+    points = sorted(set(cutoffs))
+    before = sorted({d - _dt.timedelta(days=1) for d in points})
+    gains = prior_gains_at(days, sorted(set(points) | set(before))).where(F.col("prior_perc_change").isNotNull())
+    ranked = gains.withColumn(
+        "_r", F.rank().over(Window.partitionBy("as_of").orderBy(F.col("prior_perc_change").desc()))
+    )
+    today = ranked.where(F.col("as_of").isin(points)).select("as_of", "_sn", "_s", SYM, "_r")
+    prev = ranked.where(F.col("as_of").isin(before)).select(
+        F.date_add("as_of", 1).alias("as_of"), "_sn", "_s", F.col("_r").alias("_rp")
+    )
+    pairs = today.join(prev, ["as_of", "_sn", "_s"])
+    per = pairs.groupBy("_sn", "_s", SYM).agg(
+        F.count(F.lit(1)).cast("bigint").alias("days_compared"),
+        F.sum(F.when(F.col("_r") == F.col("_rp"), 1).otherwise(0)).cast("bigint").alias("days_same_rank"),
+    )
+    return per.select(SYM, "days_compared", "days_same_rank")

@@ -178,6 +178,10 @@ def rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.rank_movers(_rates(spark, data_dir))
 
 
+def rank_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.rank_stability(_rates(spark, data_dir), _report_days(spark, data_dir))
+
+
 def daily_rank_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.daily_rank_backfill(spark, _rates(spark, data_dir), _report_days(spark, data_dir),
                                     new_work_dir(spark, "backfill"))

@@ -409,6 +409,29 @@ TOP10_PRESENCE_SQL = _BACKFILL + """SELECT currency_symbol, count(DISTINCT as_of
        min(avg_cons_perc_change_rank) AS best_rank, min(as_of) AS first_as_of, max(as_of) AS last_as_of
 FROM backfill GROUP BY 1"""
 
+RANK_STABILITY_SQL = _with(STREAK_CHAIN_CTES) + f""", cut AS (SELECT DISTINCT as_of FROM report_days),
+pts AS (SELECT as_of AS cutoff FROM cut UNION SELECT CAST(as_of - INTERVAL 1 DAY AS DATE) FROM cut),
+prior_seg AS (
+    SELECT p.cutoff, g.currency_symbol, g.streak_group_id,
+           {percent_range("min(g.exchange_rate)", "max(g.exchange_rate)")} AS pct_chg
+    FROM grouped g JOIN pts p ON g.rate_date < p.cutoff
+    WHERE g.currency_symbol IS NOT NULL
+    GROUP BY 1, 2, 3 HAVING count(*) > 1
+),
+prior AS (
+    SELECT cutoff, currency_symbol, {mean_rounded("sum(pct_chg)", "count(*)", 4)} AS gain
+    FROM prior_seg GROUP BY 1, 2
+),
+ranked AS (
+    SELECT cutoff, currency_symbol, rank() OVER (PARTITION BY cutoff ORDER BY gain DESC) AS r
+    FROM prior WHERE gain IS NOT NULL
+)
+SELECT t.currency_symbol, count(*) AS days_compared, count(*) FILTER (WHERE t.r = y.r) AS days_same_rank
+FROM cut c
+JOIN ranked t ON t.cutoff = c.as_of
+JOIN ranked y ON y.cutoff = CAST(c.as_of - INTERVAL 1 DAY AS DATE) AND y.currency_symbol = t.currency_symbol
+GROUP BY 1"""
+
 ORACLE_SQL: dict[str, str] = {
     "exchange_rates_model": EXCHANGE_RATES_MODEL_SQL,
     "currency_metadata_model": CURRENCY_METADATA_MODEL_SQL,
@@ -449,6 +472,7 @@ ORACLE_SQL: dict[str, str] = {
     "rank_movers": RANK_MOVERS_SQL,
     "daily_rank_backfill": DAILY_RANK_BACKFILL_SQL,
     "top10_presence": TOP10_PRESENCE_SQL,
+    "rank_stability": RANK_STABILITY_SQL,
     "duplicate_observations": DUPLICATE_OBSERVATIONS_SQL,
     "series_coverage": SERIES_COVERAGE_SQL,
     "daily_feed_coverage": DAILY_FEED_COVERAGE_SQL,

@@ -177,6 +177,16 @@ def streak_calendar_heatmap(rates: DataFrame) -> DataFrame:
     )
 
 
+def rank_stability(rates: DataFrame, report_days: DataFrame) -> DataFrame:
+    """Per currency, on how many requested report days its streak-gain rank stayed as it was the day before.
+
+    The requested dates form a small table and are read to the driver as a
+    sorted list; the rankings themselves are computed as one distributed plan.
+    """
+    cutoffs = sorted({r.as_of for r in report_days.select("as_of").distinct().collect()})
+    return momentum.rank_stability(series.streak_days(rates), cutoffs)
+
+
 def current_streaks(rates: DataFrame, as_of) -> DataFrame:
     """Currencies whose latest row before ``as_of`` lies inside a streak, with the streak so far.
 
