@@ -157,23 +157,33 @@ def streak_calendar_heatmap(rates: DataFrame) -> DataFrame:
     """Per currency and ISO week, how many calendar days fall inside one of its streaks.
 
     A streak covers every calendar day from its first to its last date; a day
-    shared by two streaks of a currency counts once. Days are expanded from the
-    per-streak summaries, not the row-level data, and both aggregations are keyed
-    by week as well as currency, so a heavily quoted currency spreads over many
-    tasks.
+    shared by two streaks of a currency counts once. Each streak expands to the
+    ISO weeks it touches (not to its days), carrying a 7-bit mask of the
+    weekdays it covers there; the masks of a (currency, week) are OR-ed and
+    their bits counted. Keying by week as well as currency spreads a heavily
+    quoted currency over many tasks, and the OR is a partial aggregate.
     """
     periods = series.streak_periods(rates)
-    day = F.explode(F.sequence(F.col("start_date"), F.col("end_date"))).alias("day")
-    days = periods.select("currency_symbol", day)
-    weekly = days.select(
+
+    def monday(c):
+        return F.to_date(F.date_trunc("week", c))
+
+    week = F.explode(F.sequence(monday(F.col("start_date")), monday(F.col("end_date")), F.expr("INTERVAL 7 DAYS")))
+    weeks = periods.select("currency_symbol", "start_date", "end_date", week.alias("week_start"))
+    first = F.greatest(F.col("start_date"), F.col("week_start"))
+    last = F.least(F.col("end_date"), F.date_add(F.col("week_start"), 6))
+    covered = F.datediff(last, first) + 1
+    def shift(value, bits):
+        return F.call_function("shiftleft", value, bits)
+
+    mask = shift(shift(F.lit(1), covered) - 1, F.datediff(first, F.col("week_start")))
+    per = weeks.groupBy("currency_symbol", "week_start").agg(F.bit_or(mask).alias("_days"))
+    return per.select(
         "currency_symbol",
-        F.date_part(F.lit("YEAROFWEEK"), F.col("day")).cast("int").alias("iso_year"),
-        F.weekofyear("day").alias("iso_week"),
-        F.to_date(F.date_trunc("week", F.col("day"))).alias("week_start"),
-        "day",
-    )
-    return weekly.groupBy("currency_symbol", "iso_year", "iso_week", "week_start").agg(
-        F.count_distinct("day").cast("bigint").alias("streak_days")
+        F.date_part(F.lit("YEAROFWEEK"), F.col("week_start")).cast("int").alias("iso_year"),
+        F.weekofyear("week_start").alias("iso_week"),
+        "week_start",
+        F.bit_count("_days").cast("bigint").alias("streak_days"),
     )
 
 
