@@ -237,6 +237,8 @@ def rank_stability(days: DataFrame, cutoffs: Sequence[_dt.date]) -> DataFrame:
     points = sorted(set(cutoffs))
     before = sorted({d - _dt.timedelta(days=1) for d in points})
     gains = prior_gains_at(days, sorted(set(points) | set(before))).where(F.col("prior_perc_change").isNotNull())
+    # Read twice below (each date and the day before it); one row per currency and date.
+    gains = materialize(gains)
     ranked = gains.withColumn(
         "_r", F.rank().over(Window.partitionBy("as_of").orderBy(F.col("prior_perc_change").desc()))
     )
