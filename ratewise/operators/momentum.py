@@ -108,15 +108,12 @@ def gain_today_and_prior(days: DataFrame, as_of=None, single_task_rows: int = ra
 
 
 def _count_below(x: Column, points) -> Column:
-    """Number of sorted ``points`` strictly below ``x``, as a balanced tree of comparisons."""
+    """Number of ``points`` strictly below ``x``.
 
-    def tree(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(x > F.lit(points[mid]), tree(mid + 1, hi)).otherwise(tree(lo, mid))
-
-    return tree(0, len(points))
+    One array filter rather than a tree of comparisons, so the generated code
+    stays small however many cutoff dates are requested.
+    """
+    return F.size(F.filter(F.array(*[F.lit(p) for p in points]), lambda p: p < x))
 
 
 def prior_gains_at(days: DataFrame, cutoffs: Sequence[_dt.date]) -> DataFrame:
