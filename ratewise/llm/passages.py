@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ratewise.llm.tables import stored
 from ratewise.llm.words import Sequences, Words, covered_words, joined, signed, slices, window_runs
@@ -91,5 +92,5 @@ def without_words(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
     by_doc = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n_words")).alias("_spans"))
     by_doc = by_doc.withColumnRenamed("doc_id", "_doc")
-    schema = docs.schema.add("kept_text", "string").add("n_words", "long").add("n_removed", "long")
+    schema = StructType([*docs.schema.fields]).add("kept_text", "string").add("n_words", "long").add("n_removed", "long")
     return docs.join(by_doc, docs["doc_id"] == by_doc["_doc"], "left").drop("_doc").mapInArrow(cut, schema)

@@ -20,6 +20,10 @@ SLICE_BYTES = 4 << 20
 LONG_WORD = 64
 """Words of more bytes are hashed one by one."""
 
+LOWER = np.arange(256, dtype=np.uint8)
+"""Byte table that turns A-Z into lower case."""
+LOWER[65:91] += 32
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_2 = np.uint64(0x94D049BB133111EB)
@@ -35,11 +39,13 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batches cut so that the texts of each part hold about ``most`` bytes."""
+    """The batches cut so that the texts, or lists of numbers, of each part hold about ``most`` bytes."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        values = batch.column(column)
+        sizes = pc.multiply(pc.list_value_length(values), 8) if pa.types.is_list(values.type) else pc.binary_length(values)
+        sizes = pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(sizes, dtype=np.int64) // most
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
@@ -60,12 +66,13 @@ class Words:
 
     ``starts`` and ``ends`` are byte positions in ``data``; the words of text i
     are ``first[i]:first[i + 1]``; ``hashes`` has one value for each word.
+    ``table`` replaces each byte before the text is cut, as ``LOWER`` does.
     """
 
-    def __init__(self, column: pa.Array, lower: bool = False):
+    def __init__(self, column: pa.Array, table: np.ndarray | None = None):
         data, bounds = text_bytes(column)
-        if lower:
-            data = data + ((data >= 65) & (data <= 90)) * np.uint8(32)
+        if table is not None:
+            data = table[data]
         self.data = data
         filled = (data != 32) & ((data < 9) | (data > 13))
         begins, stops = filled.copy(), filled.copy()
@@ -97,6 +104,13 @@ class Words:
             out[i] = int.from_bytes(hashlib.blake2b(self.data[self.starts[i] : self.ends[i]], digest_size=8).digest(), "little")
         return out
 
+    def prefixes(self, size: int) -> np.ndarray:
+        """A hash of the first ``size`` bytes (8 at most) of each word."""
+        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
+        eights = np.ndarray((len(self.data) + 1,), "<u8", padded, strides=(1,))[self.starts]
+        used = np.minimum(self.ends - self.starts, size).astype(np.uint64)
+        return mix((eights & (np.uint64(0xFFFFFFFFFFFFFFFF) >> (np.uint64(64) - np.uint64(8) * used))) + np.uint64(size))
+
     def word_counts(self) -> np.ndarray:
         return np.diff(self.first)
 
