@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from fractions import Fraction
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -107,8 +108,8 @@ def set_hashes(batch: pa.RecordBatch, shingle: int) -> tuple[pa.Array, np.ndarra
 
 
 def _sketch(found: np.ndarray) -> bytes:
-    """A text's whole sketch: at least two bits for each shingle, in a power of two."""
-    bits = max(64, 1 << (2 * len(found) - 1).bit_length())
+    """A text's whole sketch: at least four bits for each shingle, in a power of two."""
+    bits = max(64, 1 << (4 * len(found) - 1).bit_length())
     place = (mix(found + np.uint64(1)) & np.uint64(bits - 1)).astype(np.int64)
     return np.packbits((np.bincount(place, minlength=bits) & 1).astype(np.uint8), bitorder="little").tobytes()
 
@@ -157,7 +158,7 @@ def _links(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, shingle: int, li
             keep = []
             for i, both in enumerate(batch.column("sets")):
                 x, y = (np.frombuffer(h.as_buffer(), np.uint64) for h in both.values)
-                shared = len(np.intersect1d(x, y, assume_unique=True))
+                shared = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
                 if shared * likeness.denominator >= likeness.numerator * (len(x) + len(y) - shared):
                     keep.append(i)
             yield batch.select(["a", "b"]).take(pa.array(keep, pa.int64()))
@@ -168,8 +169,47 @@ def _links(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, shingle: int, li
     return sent.groupBy("a", "b").agg(F.collect_list("hashes").alias("sets")).mapInArrow(compare, "a long, b long")
 
 
-def _open_pairs(shared: DataFrame, components: DataFrame, nodes: DataFrame, likeness: Fraction) -> DataFrame:
-    """Pairs of nodes that share a block, are not yet connected, and whose sketches are near enough.
+def _near_pairs(members: list[dict], likeness: Fraction, every: bool) -> list[tuple[int, int]]:
+    """Pairs of unconnected nodes whose sketches differ in no more bits than a link allows.
+
+    Unless ``every`` is set, only as many as would connect all of them, the nearest first.
+    """
+    sketches = [np.frombuffer(m["sketch"], np.uint64) for m in members]
+    width = min(map(len, sketches))
+    # Longer sketches are folded to the length of the shortest; they still differ in no more bits than shingles.
+    bits = np.stack([np.bitwise_xor.reduce(s.reshape(-1, width), axis=0) for s in sketches])
+    sizes = np.array([m["n_shingles"] for m in members])
+    groups = np.array([m["component"] for m in members])
+    found = []
+    for i in range(len(members) - 1):
+        rest = np.arange(i + 1, len(members))
+        alike = np.minimum(sizes[i], sizes[rest]) * likeness.denominator >= np.maximum(sizes[i], sizes[rest]) * likeness.numerator
+        rest = rest[alike & (groups[rest] != groups[i])]
+        distance = np.bitwise_count(bits[rest] ^ bits[i]).sum(axis=1, dtype=np.int64)
+        near = distance <= differing(sizes[i] + sizes[rest], likeness)
+        found.append(np.stack([distance[near], np.full(near.sum(), i), rest[near]], axis=1))
+    pairs = np.concatenate(found)
+    if not every:
+        root = {g: g for g in groups.tolist()}
+
+        def top(g: int) -> int:
+            while root[g] != g:
+                root[g] = g = root[root[g]]
+            return g
+
+        keep = []
+        for k in np.argsort(pairs[:, 0], kind="stable"):
+            a, b = top(int(groups[pairs[k, 1]])), top(int(groups[pairs[k, 2]]))
+            if a != b:
+                root[a] = b
+                keep.append(k)
+        pairs = pairs[keep]
+    nodes = [m["node"] for m in members]
+    return [(min(nodes[i], nodes[j]), max(nodes[i], nodes[j])) for _, i, j in pairs.tolist()]
+
+
+def _open_pairs(shared: DataFrame, components: DataFrame, nodes: DataFrame, likeness: Fraction, every: bool) -> DataFrame:
+    """Pairs (a, b) of nodes that share a block, are not yet connected, and whose sketches are near enough.
 
     Many keys have the same nodes; each such group is looked at once. A large group
     is cut into parts of ``UNIT`` nodes, and each two parts meet in a row of their own.
@@ -177,21 +217,7 @@ def _open_pairs(shared: DataFrame, components: DataFrame, nodes: DataFrame, like
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for members in batch.column("members").to_pylist():
-                members.sort(key=lambda m: len(m["sketch"]))
-                sizes = np.array([m["n_shingles"] for m in members])
-                groups = np.array([m["component"] for m in members])
-                sketches = [np.frombuffer(m["sketch"], np.uint64) for m in members]
-                for i, mine in enumerate(sketches):
-                    rest = np.arange(i + 1, len(members))
-                    most = differing(sizes[i] + sizes[rest], likeness)
-                    alike = np.minimum(sizes[i], sizes[rest]) * likeness.denominator >= np.maximum(sizes[i], sizes[rest]) * likeness.numerator
-                    for j, d in zip(rest[near := alike & (groups[rest] != groups[i])], most[near]):
-                        # A longer sketch is folded to the length of the shorter one.
-                        other = np.bitwise_xor.reduce(sketches[j].reshape(-1, len(mine)), axis=0)
-                        if int(np.bitwise_count(mine ^ other).sum()) <= d:
-                            out.append(sorted((members[i]["node"], members[j]["node"])))
+            out = list(chain.from_iterable(_near_pairs(m.as_py(), likeness, every) for m in batch.column("members") if len(m) > 1))
             yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in out], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     known = shared.select("key", "node").distinct().join(components, "node", "left")
@@ -245,9 +271,13 @@ def linked_groups(docs: DataFrame, keys: Callable[[DataFrame], DataFrame], liken
     neighbours = shared.where("before != node").select(F.col("before").alias("a"), F.col("node").alias("b")).distinct()
     links = stored(_links(docs, neighbours, nodes, shingle, likeness), "links")
     components = connected_components(links)
-    more = stored(_links(docs, _open_pairs(shared, components, nodes, likeness), nodes, shingle, likeness), "links")
-    if not more.isEmpty():
-        components = connected_components(links.unionByName(more))
+    # Where several near texts share a block, most are connected by the nearest pairs; then all that remain are compared.
+    for every in (False, True):
+        pairs = _open_pairs(shared, components, nodes, likeness, every)
+        more = stored(_links(docs, pairs, nodes, shingle, likeness), "links")
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            components = connected_components(links)
     grouped = nodes.select("node", "doc_id").join(components, "node", "left")
     grouped = grouped.select("node", "doc_id", F.coalesce("component", "node").alias("component"))
     names = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
