@@ -21,9 +21,9 @@ from ratewise.llm.tables import stored
 PIVOTS = 128
 SAMPLE = 4096
 """Vectors from which the pivots are picked."""
-LISTED = 96
+LISTED = 32
 """Nearest pivots whose files hold a vector."""
-COMPARED = 0.2
+COMPARED = 0.3
 """Share of a shard that is compared exactly with a query."""
 SHARD, BLOCK = 8192, 1024
 """Vectors in a shard of the index; queries that visit a shard together."""
