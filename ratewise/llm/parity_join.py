@@ -166,7 +166,7 @@ def _links(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, shingle: int, li
     ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node")).join(nodes.select("node", "doc_id"), "node")
     by_doc = ends.groupBy("doc_id").agg(F.collect_list(F.struct("a", "b")).alias("pairs"))
     sent = docs.join(by_doc, "doc_id").mapInArrow(send, "a long, b long, hashes binary")
-    return sent.groupBy("a", "b").agg(F.collect_list("hashes").alias("sets")).mapInArrow(compare, "a long, b long")
+    return sent.groupBy("a", "b").agg(F.collect_set("hashes").alias("sets")).mapInArrow(compare, "a long, b long")
 
 
 def _near_pairs(members: list[dict], likeness: Fraction, every: bool) -> list[tuple[int, int]]:
