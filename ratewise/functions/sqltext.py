@@ -40,54 +40,3 @@ def percent_range(low: str, high: str, scale: int = 13) -> str:
 def mean_rounded(total: str, n: str, places: int, in_scale: int = 13) -> str:
     """``total / n`` rounded half up to ``places`` decimals, exact."""
     return exact_ratio(total, n, places, in_scale=in_scale)
-
-
-STREAK_CHAIN_CTES = (
-    RATES_CTE
-    + """,
-rise AS (
-    SELECT currency_symbol, rate_date, exchange_rate,
-           lag(exchange_rate) OVER w AS previous_rate,
-           exchange_rate > lag(exchange_rate) OVER w AS increased
-    FROM rates
-    WINDOW w AS (PARTITION BY currency_symbol ORDER BY rate_date ASC NULLS LAST, exchange_rate ASC NULLS LAST)
-),
-rise_once AS (
-    SELECT DISTINCT currency_symbol, rate_date, exchange_rate, increased FROM rise
-),
-flags AS (
-    SELECT currency_symbol, rate_date, exchange_rate, increased,
-           CASE WHEN increased AND (
-                    (lag(increased, 1) OVER w IS TRUE AND lag(increased, 2) OVER w IS TRUE)
-                 OR (lead(increased, 1) OVER w IS TRUE AND lead(increased, 2) OVER w IS TRUE)
-                 OR (lag(increased, 1) OVER w IS TRUE AND lead(increased, 1) OVER w IS TRUE))
-                THEN TRUE ELSE FALSE END AS streak_part,
-           increased AND NOT (lag(increased, 1) OVER w IS TRUE) AS start_increase
-    FROM rise_once
-    WINDOW w AS (PARTITION BY currency_symbol
-                 ORDER BY rate_date ASC NULLS LAST, exchange_rate ASC NULLS LAST,
-                          CASE WHEN increased IS NULL THEN 0 WHEN increased THEN 1 ELSE 2 END)
-),
-flags_once AS (
-    SELECT DISTINCT currency_symbol, rate_date, exchange_rate, streak_part, start_increase FROM flags
-),
-grouped AS (
-    SELECT currency_symbol, rate_date, exchange_rate, streak_part, start_increase,
-           CAST(sum(CASE WHEN streak_part AND start_increase IS NOT DISTINCT FROM FALSE THEN 0 ELSE 1 END)
-                OVER (PARTITION BY currency_symbol ORDER BY rate_date ASC NULLS LAST
-                      RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS streak_group_id
-    FROM flags_once
-),
-segments AS (
-    SELECT currency_symbol, streak_group_id,
-           CAST(count(*) - 1 AS BIGINT) AS streak_count,
-           """
-    + percent_range("min(exchange_rate)", "max(exchange_rate)")
-    + """ AS pct_chg,
-           min(rate_date) AS start_date, max(rate_date) AS end_date
-    FROM grouped
-    GROUP BY currency_symbol, streak_group_id
-    HAVING count(*) > 1
-)"""
-)
-"""The streak definition stage by stage, with windows over whole series."""

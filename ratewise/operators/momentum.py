@@ -56,13 +56,12 @@ def _means(segments: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def momentum_metrics(segments: DataFrame, single_task_rows: int = ranking.SINGLE_TASK_RANK_ROWS) -> DataFrame:
+def momentum_metrics(segments: DataFrame) -> DataFrame:
     """Per currency with a streak: both means, each with its descending rank over all currencies."""
     means = _means(segments, [SYM]).select(SYM, "avg_cons_pos_days", "avg_cons_perc_change")
     ranked = ranking.rank_many_desc(
         means,
         {"avg_cons_pos_days_rank": "avg_cons_pos_days", "avg_cons_perc_change_rank": "avg_cons_perc_change"},
-        single_task_rows,
     )
     return ranked.select(*MOMENTUM_COLUMNS)
 
@@ -70,12 +69,15 @@ def momentum_metrics(segments: DataFrame, single_task_rows: int = ranking.SINGLE
 def momentum_metrics_within(segments: DataFrame, by: Sequence[str]) -> DataFrame:
     """Momentum metrics ranked separately within each group of ``by`` (such as a year)."""
     means = _means(segments, [*by, SYM])
-    ranked = ranking.rank_desc_within(means, "avg_cons_pos_days", "avg_cons_pos_days_rank", by)
-    ranked = ranking.rank_desc_within(ranked, "avg_cons_perc_change", "avg_cons_perc_change_rank", by)
+    ranked = ranking.rank_many_desc(
+        means,
+        {"avg_cons_pos_days_rank": "avg_cons_pos_days", "avg_cons_perc_change_rank": "avg_cons_perc_change"},
+        by,
+    )
     return ranked.select(*by, *MOMENTUM_COLUMNS)
 
 
-def gain_today_and_prior(days: DataFrame, as_of=None, single_task_rows: int = ranking.SINGLE_TASK_RANK_ROWS
+def gain_today_and_prior(days: DataFrame, as_of=None
                          ) -> DataFrame:
     """Mean streak gain over all rows and over the rows dated before ``as_of``, both ranked.
 
@@ -96,7 +98,6 @@ def gain_today_and_prior(days: DataFrame, as_of=None, single_task_rows: int = ra
             "avg_cons_perc_change_rank": "avg_cons_perc_change",
             "avg_cons_perc_change_rank_yesterday": "prior_perc_change",
         },
-        single_task_rows,
     )
     return ranked.select(
         SYM,
@@ -143,7 +144,8 @@ def prior_gains_at(days: DataFrame, cutoffs: Sequence[_dt.date]) -> DataFrame:
     pct = F.when(streak, E.percent_range(F.col("_cmin"), F.col("_cmax")))
     d = d.withColumns(
         {
-            "_p": F.coalesce(pct, F.lit(0).cast("decimal(38,13)")),
+            # Two digits fewer than the ranges leave room for exact differences.
+            "_p": F.coalesce(pct, F.lit(0)).cast("decimal(36,13)"),
             "_k": F.when(streak, 1).otherwise(0),
             "_known": F.when(pct.isNotNull(), 1).otherwise(0),
         }
@@ -201,12 +203,11 @@ def daily_rank_many(days: DataFrame, cutoffs: Sequence[_dt.date], k: int = 10) -
     )
     today = ranking.rank_many_desc(today, {"avg_cons_perc_change_rank": "avg_cons_perc_change"})
     n_today = today.agg(F.count(F.lit(1))).scalar()
-    prior = prior_gains_at(days, cutoffs).where(F.col("prior_perc_change").isNotNull())
-    wc = Window.partitionBy("as_of")
-    prior = prior.withColumn(
-        "_r",
-        F.rank().over(wc.orderBy(F.col("prior_perc_change").desc())) + (n_today - F.count(F.lit(1)).over(wc)),
-    )
+    prior = materialize(prior_gains_at(days, cutoffs).where(F.col("prior_perc_change").isNotNull()))
+    # Currencies without a prior gain rank before all others.
+    known = prior.groupBy("as_of").agg(F.count(F.lit(1)).alias("_known"))
+    prior = ranking.rank_desc(prior, "prior_perc_change", "_r", ["as_of"]).join(known, "as_of")
+    prior = prior.withColumn("_r", F.col("_r") + n_today - F.col("_known"))
     top = ranking.top_k(today, "avg_cons_perc_change_rank", k)
     dates = F.array(*[F.lit(p) for p in sorted(set(cutoffs))])
     grid = top.select("_sn", "_s", SYM, "avg_cons_perc_change", "avg_cons_perc_change_rank",
@@ -227,8 +228,7 @@ def rank_stability(days: DataFrame, cutoffs: Sequence[_dt.date]) -> DataFrame:
     The rank at a date is taken over the currencies with a known mean streak
     gain from the data dated before it, descending with gaps after ties. Both
     the cutoff dates and the days before them are served by one pass of
-    ``prior_gains_at``; each date's ranking holds one row per currency, so the
-    window per date is bounded by the number of currencies, not of rows.
+    ``prior_gains_at``.
     ``days_compared`` counts the dates ranked on both days.
     """
     points = sorted(set(cutoffs))
@@ -236,9 +236,7 @@ def rank_stability(days: DataFrame, cutoffs: Sequence[_dt.date]) -> DataFrame:
     gains = prior_gains_at(days, sorted(set(points) | set(before))).where(F.col("prior_perc_change").isNotNull())
     # Read twice below (each date and the day before it); one row per currency and date.
     gains = materialize(gains)
-    ranked = gains.withColumn(
-        "_r", F.rank().over(Window.partitionBy("as_of").orderBy(F.col("prior_perc_change").desc()))
-    )
+    ranked = ranking.rank_desc(gains, "prior_perc_change", "_r", ["as_of"])
     today = ranked.where(F.col("as_of").isin(points)).select("as_of", "_sn", "_s", SYM, "_r")
     prev = ranked.where(F.col("as_of").isin(before)).select(
         F.date_add("as_of", 1).alias("as_of"), "_sn", "_s", F.col("_r").alias("_rp")

@@ -1,10 +1,9 @@
 """Ranks, leaderboards and stacked lists.
 
 Ranks are descending with gaps after ties (1, 2, 2, 4) and NULLs first, as in
-the reports. A rank over all rows is one ordered window, which Spark runs in a
-single task. That is only done behind a size check; above it the rank is
-computed in parallel: values are cut into ranges at approximate quantiles, each
-range is ranked on its own, and the sizes of the higher ranges are added.
+the reports. No rank puts all rows, or all rows of a group, in one task: values
+are cut into ranges at approximate quantiles, each range is ranked on its own,
+and the sizes of the higher ranges are added.
 """
 
 from __future__ import annotations
@@ -16,9 +15,6 @@ from pyspark.sql import functions as F
 
 from ratewise.session import materialize
 
-SINGLE_TASK_RANK_ROWS = 2_000_000
-"""Largest input ranked by one ordered window in one task."""
-
 RANK_RANGES = 256
 """Value ranges used by the parallel rank."""
 
@@ -35,70 +31,44 @@ def _bucket_of(x: Column, bounds: Sequence[float]) -> Column:
     return tree(0, len(bounds))
 
 
-def rank_desc_parallel(df: DataFrame, value: str, name: str, ranges: int = RANK_RANGES) -> DataFrame:
-    """Descending rank with gaps, NULLs first, without sending all rows to one task.
+def rank_desc(df: DataFrame, value: str, name: str, by: Sequence[str] = (), ranges: int = RANK_RANGES) -> DataFrame:
+    """Add ``name``: rank of ``value`` over all rows, or within each group of ``by``.
 
-    The rank of a value is one plus the number of rows holding a larger value,
-    NULLs counting as largest. Rows are split into ranges of values at
-    approximate quantiles (a bounded list of cut points). Within a range,
-    equal values are first collapsed with their counts, so one value shared by
-    many rows costs one row; the larger values are counted by a running sum per
-    range, and the sizes of all higher ranges come from a table of at most
-    ``ranges + 2`` rows.
+    The rank of a value is one plus the number of rows of the group that hold a
+    larger value; NULLs count as largest. Rows are split into ranges of values
+    at approximate quantiles (a bounded list of cut points). Equal values are
+    first collapsed with their counts, so a value shared by many rows costs one
+    row; larger values in the same range are counted by a running sum, those in
+    higher ranges from a table of at most ``ranges + 1`` rows for each group.
+    ``df`` is read several times and should be materialized. The columns in
+    ``by`` hold no NULLs.
     """
-    probs = [i / ranges for i in range(1, ranges)]
+    keys = [*by, "_b"]
     nonnull = df.where(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("_v"))
-    bounds = sorted(set(nonnull.approxQuantile("_v", probs, 0.001)))
-    top = len(bounds) + 1
-    tagged = df.withColumn(
-        "_b", F.when(F.col(value).isNull(), F.lit(top)).otherwise(_bucket_of(F.col(value).cast("double"), bounds))
-    )
-    values = tagged.groupBy("_b", value).agg(F.count(F.lit(1)).alias("_m"))
-    w = Window.partitionBy("_b").orderBy(F.col(value).desc_nulls_first())
-    values = values.withColumn(
-        "_gt_in", F.coalesce(F.sum("_m").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    )
-    sizes = tagged.groupBy("_b").agg(F.count(F.lit(1)).alias("_bn"))
-    sizes = sizes.withColumn(
-        "_gt_out",
-        F.coalesce(
-            F.sum("_bn").over(Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    )
-    # At most ranges + 2 rows: safe to broadcast.
-    values = values.join(F.broadcast(sizes.select("_b", "_gt_out")), "_b")
-    values = values.select("_b", value, (F.col("_gt_in") + F.col("_gt_out") + 1).cast("bigint").alias(name))
-    ranked = tagged.where(F.col(value).isNotNull()).join(values.where(F.col(value).isNotNull()), ["_b", value])
+    bounds = sorted(set(nonnull.approxQuantile("_v", [i / ranges for i in range(1, ranges)], 0.001)))
+    bucket = _bucket_of(F.col(value).cast("double"), bounds)
+    tagged = df.withColumn("_b", F.when(F.col(value).isNull(), F.lit(len(bounds) + 1)).otherwise(bucket))
+    values = tagged.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_m"))
+    sizes = values.groupBy(*keys).agg(F.sum("_m").alias("_bn"))
+    earlier = (Window.unboundedPreceding, -1)
+    higher = Window.partitionBy(*by).orderBy(F.col("_b").desc()).rowsBetween(*earlier)
+    larger = Window.partitionBy(*keys).orderBy(F.col(value).desc_nulls_first()).rowsBetween(*earlier)
+    sizes = sizes.select(*keys, F.coalesce(F.sum("_bn").over(higher), F.lit(0)).alias("_above"))
+    values = values.withColumn("_within", F.coalesce(F.sum("_m").over(larger), F.lit(0))).join(sizes, keys)
+    values = values.select(*keys, value, (F.col("_within") + F.col("_above") + 1).cast("bigint").alias(name))
+    ranked = tagged.where(F.col(value).isNotNull()).join(values.where(F.col(value).isNotNull()), [*keys, value])
     nulls = tagged.where(F.col(value).isNull()).withColumn(name, F.lit(1).cast("bigint"))
     return ranked.unionByName(nulls).drop("_b")
 
 
-def rank_desc(df: DataFrame, value: str, name: str, single_task_rows: int = SINGLE_TASK_RANK_ROWS) -> DataFrame:
-    """Add ``name``: rank of ``value`` over all rows, descending, gaps after ties, NULLs first.
-
-    ``df`` should already be materialized; it is counted to choose the plan.
-    """
-    if df.count() <= single_task_rows:
-        w = Window.orderBy(F.col(value).desc_nulls_first())
-        return df.withColumn(name, F.rank().over(w).cast("bigint"))
-    return rank_desc_parallel(df, value, name)
-
-
-def rank_many_desc(df: DataFrame, ranks: dict[str, str], single_task_rows: int = SINGLE_TASK_RANK_ROWS) -> DataFrame:
-    """Several global descending ranks over one table, which is materialized once first."""
+def rank_many_desc(df: DataFrame, ranks: dict[str, str], by: Sequence[str] = ()) -> DataFrame:
+    """Several descending ranks over one table, which is materialized once first."""
     df = materialize(df)
     for name, value in ranks.items():
-        df = rank_desc(df, value, name, single_task_rows)
+        df = rank_desc(df, value, name, by)
     return df
 
 
-def rank_desc_within(df: DataFrame, value: str, name: str, by: Sequence[str]) -> DataFrame:
-    """Rank of ``value`` within each group of ``by``: descending, gaps after ties, NULLs first."""
-    w = Window.partitionBy(*by).orderBy(F.col(value).desc_nulls_first())
-    return df.withColumn(name, F.rank().over(w).cast("bigint"))
-
-
 def top_k(ranked: DataFrame, rank_col: str, k: int, key: str = "currency_symbol") -> DataFrame:
     """The ``k`` rows with the lowest rank; NULL ranks last, ties at the cut to the smaller key."""
     return ranked.orderBy(F.col(rank_col).asc_nulls_last(), F.col(key).asc_nulls_last()).limit(k)

@@ -65,8 +65,7 @@ def _peaks(monthly: DataFrame, threshold, group: Sequence[str]) -> DataFrame:
     )
 
 
-def volatility_metrics(monthly: DataFrame, threshold=THRESHOLD,
-                       single_task_rows: int = ranking.SINGLE_TASK_RANK_ROWS) -> DataFrame:
+def volatility_metrics(monthly: DataFrame, threshold=THRESHOLD) -> DataFrame:
     """Per currency: peak monthly range and number of high months, each ranked over currencies.
 
     A currency without a high month shows NULL for both count and its rank.
@@ -77,11 +76,10 @@ def volatility_metrics(monthly: DataFrame, threshold=THRESHOLD,
     per = ranking.rank_many_desc(
         per.select(SYM, "max_monthly_variance", "high_variance_months"),
         {"max_variance_rank": "max_monthly_variance"},
-        single_task_rows,
     )
     have = per.where(F.col("high_variance_months").isNotNull())
     none = per.where(F.col("high_variance_months").isNull()).withColumn("high_months_rank", F.lit(None).cast("bigint"))
-    have = ranking.rank_many_desc(have, {"high_months_rank": "high_variance_months"}, single_task_rows)
+    have = ranking.rank_many_desc(have, {"high_months_rank": "high_variance_months"})
     out = have.unionByName(none)
     null_sym = F.col(SYM).isNull()
     return out.select(
@@ -100,7 +98,7 @@ def yearly_volatility_ranks(monthly: DataFrame, threshold=THRESHOLD) -> DataFram
         "rate_year", F.substring("rate_month", 1, 4).cast("int")
     )
     per = _peaks(m, threshold, ["rate_year", SYM])
-    per = ranking.rank_desc_within(per, "max_monthly_variance", "max_variance_rank", ["rate_year"])
+    per = ranking.rank_many_desc(per, {"max_variance_rank": "max_monthly_variance"}, ["rate_year"])
     w = Window.partitionBy("rate_year").orderBy(F.col("_has").desc(), F.col("high_variance_months").desc_nulls_first())
     per = per.withColumn("_has", F.col("high_variance_months").isNotNull())
     per = per.withColumn(
@@ -142,11 +140,11 @@ def turbulent_months(monthly: DataFrame, threshold=THRESHOLD) -> DataFrame:
 def monthly_range_top(monthly: DataFrame, k: int = 5) -> DataFrame:
     """For each month, the ``k`` currencies with the widest range, with their rank in the month."""
     m = monthly.where(F.col("rate_month").isNotNull() & F.col("pct_variance").isNotNull())
-    m = ranking.rank_desc_within(m, "pct_variance", "range_rank", ["rate_month"])
+    # Cut first: Spark keeps k rows of a month in each task. The ranks of the first k depend on them alone.
     w = Window.partitionBy("rate_month").orderBy(F.col("pct_variance").desc(), F.col(SYM).asc_nulls_last())
-    return m.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k).select(
-        "rate_month", SYM, "pct_variance", "range_rank"
-    )
+    top = m.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k)
+    ranks = F.rank().over(Window.partitionBy("rate_month").orderBy(F.col("pct_variance").desc()))
+    return top.select("rate_month", SYM, "pct_variance", ranks.cast("bigint").alias("range_rank"))
 
 
 THRESHOLD_SWEEP = (5, 10, 25, 50, 100)

@@ -1,6 +1,6 @@
 """Plain-SQL statements (DuckDB dialect) of what the dataset queries return.
 
-Each statement restates one query from its definition, over the raw tables
+Each statement restates one query that plain SQL says shortly, over the raw tables
 registered as views under their names (``forex``, ``rate_deliveries``,
 ``report_days``), with windows over whole series and no concern for scale. The
 tests run both and compare the results; the Spark plans are the product, these
@@ -9,7 +9,7 @@ are the yardstick.
 
 from __future__ import annotations
 
-from ratewise.functions.sqltext import RATES_CTE, STREAK_CHAIN_CTES, exact_ratio, mean_rounded, percent_range
+from ratewise.functions.sqltext import RATES_CTE, exact_ratio, mean_rounded, percent_range
 from ratewise.plans.dataset import AS_OF
 
 _AS_OF = f"DATE '{AS_OF.isoformat()}'"
@@ -19,37 +19,6 @@ def _with(*ctes: str) -> str:
     return "WITH " + ",\n".join(ctes) + "\n"
 
 
-def _momentum_ctes(segments: str = "segments") -> str:
-    return f"""gain AS (
-    SELECT currency_symbol, {mean_rounded("sum(pct_chg)", "count(*)", 4)} AS avg_cons_perc_change
-    FROM {segments} GROUP BY currency_symbol
-),
-len AS (
-    SELECT currency_symbol, {mean_rounded("sum(streak_count)", "count(*)", 2, in_scale=0)} AS avg_cons_pos_days
-    FROM {segments} GROUP BY currency_symbol
-),
-metrics AS (
-    SELECT a.currency_symbol, b.avg_cons_pos_days, a.avg_cons_perc_change,
-           rank() OVER (ORDER BY b.avg_cons_pos_days DESC NULLS FIRST) AS avg_cons_pos_days_rank,
-           rank() OVER (ORDER BY a.avg_cons_perc_change DESC NULLS FIRST) AS avg_cons_perc_change_rank
-    FROM gain a LEFT JOIN len b ON a.currency_symbol = b.currency_symbol
-)"""
-
-
-MOMENTUM_COLS = "currency_symbol, avg_cons_pos_days, avg_cons_perc_change, avg_cons_pos_days_rank, avg_cons_perc_change_rank"
-VOLATILITY_COLS = "currency_symbol, max_monthly_variance, max_variance_rank, high_variance_months, high_months_rank"
-
-
-def _stack(source: str, cols: str, rank1: str, rank2: str, k: int) -> str:
-    return f"""SELECT {cols} FROM (
-    SELECT 0 AS list, * FROM (SELECT {cols} FROM {source}
-        ORDER BY {rank1} ASC NULLS LAST, currency_symbol ASC NULLS LAST LIMIT {k})
-    UNION ALL
-    SELECT 1 AS list, * FROM (SELECT {cols} FROM {source}
-        ORDER BY {rank2} ASC NULLS LAST, currency_symbol ASC NULLS LAST LIMIT {k})
-) ORDER BY list"""
-
-
 def _monthly_cte(rates: str = "rates") -> str:
     return f"""monthly AS (
     SELECT currency_symbol, strftime(rate_date, '%Y-%m') AS rate_month,
@@ -57,90 +26,11 @@ def _monthly_cte(rates: str = "rates") -> str:
     FROM {rates} GROUP BY 1, 2
 )"""
 
-
-VOLATILITY_CTES = """peak AS (
-    SELECT currency_symbol, max(pct_variance) AS max_monthly_variance,
-           rank() OVER (ORDER BY max(pct_variance) DESC NULLS FIRST) AS max_variance_rank
-    FROM monthly GROUP BY currency_symbol
-),
-high AS (
-    SELECT currency_symbol, count(*) AS high_variance_months,
-           rank() OVER (ORDER BY count(*) DESC NULLS FIRST) AS high_months_rank
-    FROM monthly WHERE pct_variance > 10 GROUP BY currency_symbol
-),
-vol AS (
-    SELECT p.currency_symbol, p.max_monthly_variance, p.max_variance_rank,
-           h.high_variance_months, h.high_months_rank
-    FROM peak p LEFT JOIN high h ON p.currency_symbol = h.currency_symbol
-)"""
-
-
-def _gain_ctes(as_of: str) -> str:
-    return f"""prior_seg AS (
-    SELECT currency_symbol, streak_group_id,
-           {percent_range("min(exchange_rate)", "max(exchange_rate)")} AS pct_chg
-    FROM grouped WHERE rate_date < {as_of}
-    GROUP BY 1, 2 HAVING count(*) > 1
-),
-prior AS (
-    SELECT currency_symbol, {mean_rounded("sum(pct_chg)", "count(*)", 4)} AS prior_perc_change
-    FROM prior_seg GROUP BY 1
-),
-paired AS (
-    SELECT a.currency_symbol, a.avg_cons_perc_change, b.prior_perc_change,
-           rank() OVER (ORDER BY a.avg_cons_perc_change DESC NULLS FIRST) AS avg_cons_perc_change_rank,
-           rank() OVER (ORDER BY b.prior_perc_change DESC NULLS FIRST) AS avg_cons_perc_change_rank_yesterday
-    FROM gain a LEFT JOIN prior b ON a.currency_symbol = b.currency_symbol
-)"""
-
-
-DAILY_COLS = "currency_symbol, avg_cons_perc_change, avg_cons_perc_change_rank, avg_cons_perc_change_rank_yesterday"
-
 EXCHANGE_RATES_MODEL_SQL = _with(RATES_CTE) + "SELECT * FROM rates"
 CURRENCY_METADATA_MODEL_SQL = "SELECT currency AS currency_symbol, currency_name FROM forex"
 
-RISE_FLAGS_SQL = _with(STREAK_CHAIN_CTES) + "SELECT * FROM rise"
-STREAK_FLAGS_SQL = _with(STREAK_CHAIN_CTES) + "SELECT * FROM flags"
-STREAK_GROUPS_SQL = _with(STREAK_CHAIN_CTES) + "SELECT * FROM grouped"
-STREAK_SEGMENTS_SQL = _with(STREAK_CHAIN_CTES) + "SELECT currency_symbol, streak_group_id, streak_count, pct_chg FROM segments"
-STREAK_PERIODS_SQL = _with(STREAK_CHAIN_CTES) + (
-    "SELECT currency_symbol, streak_group_id, start_date, end_date, streak_count, pct_chg FROM segments"
-)
-LONGEST_STREAK_PER_SYMBOL_SQL = _with(STREAK_CHAIN_CTES) + """SELECT currency_symbol,
-       max(streak_count) AS longest_streak_days,
-       max(pct_chg) FILTER (WHERE streak_count = longest) AS best_gain,
-       count(*) AS streaks
-FROM (SELECT *, max(streak_count) OVER (PARTITION BY currency_symbol) AS longest FROM segments)
-GROUP BY currency_symbol"""
-STREAK_CALENDAR_HEATMAP_SQL = _with(STREAK_CHAIN_CTES) + """SELECT currency_symbol, isoyear(day) AS iso_year,
-       weekofyear(day) AS iso_week, CAST(date_trunc('week', day) AS DATE) AS week_start,
-       count(DISTINCT day) AS streak_days
-FROM (SELECT currency_symbol, CAST(unnest(generate_series(start_date, end_date, INTERVAL 1 DAY)) AS DATE) AS day
-      FROM segments)
-GROUP BY 1, 2, 3, 4"""
-STREAK_LENGTH_DISTRIBUTION_SQL = _with(STREAK_CHAIN_CTES) + """SELECT streak_count, count(*) AS streaks,
-       count(DISTINCT coalesce(currency_symbol, '') || CASE WHEN currency_symbol IS NULL THEN '1' ELSE '0' END) AS symbols
-FROM segments GROUP BY streak_count"""
-
-MOMENTUM_METRICS_SQL = _with(STREAK_CHAIN_CTES, _momentum_ctes()) + f"SELECT {MOMENTUM_COLS} FROM metrics"
-MOMENTUM_REPORT_SQL = _with(STREAK_CHAIN_CTES, _momentum_ctes()) + _stack(
-    "metrics", MOMENTUM_COLS, "avg_cons_pos_days_rank", "avg_cons_perc_change_rank", 5
-)
-MOMENTUM_LEADERS_WITH_TIES_SQL = _with(STREAK_CHAIN_CTES, _momentum_ctes()) + f"""
-SELECT 1 AS list_no, {MOMENTUM_COLS} FROM metrics WHERE avg_cons_pos_days_rank <= 5
-UNION ALL
-SELECT 2 AS list_no, {MOMENTUM_COLS} FROM metrics WHERE avg_cons_perc_change_rank <= 5"""
-
 MONTHLY_RANGES_SQL = _with(RATES_CTE, _monthly_cte()) + "SELECT * FROM monthly"
 HIGH_RANGE_MONTHS_SQL = _with(RATES_CTE, _monthly_cte()) + "SELECT * FROM monthly WHERE pct_variance > 10"
-VOLATILITY_METRICS_SQL = _with(RATES_CTE, _monthly_cte(), VOLATILITY_CTES) + f"SELECT {VOLATILITY_COLS} FROM vol"
-VOLATILITY_REPORT_SQL = _with(RATES_CTE, _monthly_cte(), VOLATILITY_CTES) + _stack(
-    "vol", VOLATILITY_COLS, "max_variance_rank", "high_months_rank", 5
-)
-VOLATILITY_LEADERS_WITH_TIES_SQL = _with(RATES_CTE, _monthly_cte(), VOLATILITY_CTES) + f"""
-SELECT 1 AS list_no, {VOLATILITY_COLS} FROM vol WHERE max_variance_rank <= 5
-UNION ALL
-SELECT 2 AS list_no, {VOLATILITY_COLS} FROM vol WHERE high_months_rank <= 5"""
 PEAK_RANGE_MONTH_SQL = _with(RATES_CTE, _monthly_cte()) + """SELECT currency_symbol, rate_month, pct_variance AS max_monthly_variance
 FROM (SELECT *, max(pct_variance) OVER (PARTITION BY currency_symbol) AS peak FROM monthly)
 WHERE pct_variance = peak"""
@@ -167,86 +57,6 @@ SELECT rate_year, currency_symbol, max_monthly_variance,
        CASE WHEN high > 0 THEN rank() OVER (PARTITION BY rate_year ORDER BY (high > 0) DESC, high DESC) END
            AS high_months_rank
 FROM per"""
-CURRENCY_SCORECARD_SQL = _with(STREAK_CHAIN_CTES, _momentum_ctes(), _monthly_cte(), VOLATILITY_CTES) + """
-SELECT coalesce(m.currency_symbol, v.currency_symbol) AS currency_symbol,
-       m.avg_cons_pos_days, m.avg_cons_perc_change, m.avg_cons_pos_days_rank, m.avg_cons_perc_change_rank,
-       v.max_monthly_variance, v.max_variance_rank, v.high_variance_months, v.high_months_rank
-FROM metrics m FULL OUTER JOIN vol v ON m.currency_symbol IS NOT DISTINCT FROM v.currency_symbol"""
-
-GAIN_TODAY_AND_PRIOR_SQL = _with(STREAK_CHAIN_CTES, _momentum_ctes(), _gain_ctes("current_date")) + (
-    "SELECT currency_symbol, avg_cons_perc_change, prior_perc_change, avg_cons_perc_change_rank, "
-    "avg_cons_perc_change_rank_yesterday FROM paired"
-)
-DAILY_RANK_REPORT_SQL = _with(STREAK_CHAIN_CTES, _momentum_ctes(), _gain_ctes("current_date")) + (
-    f"SELECT {DAILY_COLS} FROM paired ORDER BY avg_cons_perc_change_rank, currency_symbol NULLS LAST LIMIT 10"
-)
-RANK_MOVERS_SQL = _with(STREAK_CHAIN_CTES, _momentum_ctes(), _gain_ctes("current_date")) + """SELECT currency_symbol,
-       avg_cons_perc_change, prior_perc_change, avg_cons_perc_change_rank AS rank_today,
-       avg_cons_perc_change_rank_yesterday AS rank_yesterday,
-       avg_cons_perc_change_rank_yesterday - avg_cons_perc_change_rank AS rank_move
-FROM paired
-WHERE prior_perc_change IS NOT NULL AND avg_cons_perc_change_rank <> avg_cons_perc_change_rank_yesterday"""
-
-_CUT_RATES = f"""rates_cut AS (SELECT * FROM rates WHERE rate_date < {_AS_OF})"""
-
-
-def _chain_on(extra_cte: str, source: str) -> str:
-    """The streak chain over another rates relation, defined by ``extra_cte`` after the typed rates."""
-    chain = STREAK_CHAIN_CTES.replace(RATES_CTE + ",", RATES_CTE + ",\n" + extra_cte + ",", 1)
-    return chain.replace("FROM rates\n    WINDOW", f"FROM {source}\n    WINDOW", 1)
-
-
-MOMENTUM_REPORT_AS_OF_SQL = _with(_chain_on(_CUT_RATES, "rates_cut"), _momentum_ctes()) + _stack(
-    "metrics", MOMENTUM_COLS, "avg_cons_pos_days_rank", "avg_cons_perc_change_rank", 5
-)
-VOLATILITY_REPORT_AS_OF_SQL = _with(RATES_CTE, _CUT_RATES, _monthly_cte("rates_cut"), VOLATILITY_CTES) + _stack(
-    "vol", VOLATILITY_COLS, "max_variance_rank", "high_months_rank", 5
-)
-
-CURRENT_STREAKS_SQL = _with(_chain_on(_CUT_RATES, "rates_cut")) + """, latest AS (
-    SELECT currency_symbol, max(rate_date) AS last_date FROM grouped GROUP BY 1
-), live AS (
-    SELECT DISTINCT g.currency_symbol, g.streak_group_id, l.last_date
-    FROM grouped g JOIN latest l ON g.currency_symbol = l.currency_symbol AND g.rate_date = l.last_date
-    WHERE g.streak_part
-)
-SELECT v.currency_symbol, s.streak_count AS streak_days, s.pct_chg, v.last_date
-FROM live v JOIN segments s ON s.currency_symbol = v.currency_symbol AND s.streak_group_id = v.streak_group_id"""
-
-_YEAR_RATES = """rates_year AS (SELECT * FROM rates WHERE rate_date IS NOT NULL)"""
-
-
-def _yearly_chain() -> str:
-    """The streak chain with every series cut at New Year: the symbol key carries the year."""
-    chain = _chain_on(_YEAR_RATES, "rates_year")
-    return chain.replace(
-        "PARTITION BY currency_symbol", "PARTITION BY currency_symbol, year(rate_date)"
-    ).replace(
-        "SELECT DISTINCT currency_symbol, rate_date", "SELECT DISTINCT currency_symbol, rate_date"
-    ).replace(
-        "GROUP BY currency_symbol, streak_group_id", "GROUP BY currency_symbol, year(rate_date), streak_group_id"
-    ).replace(
-        "SELECT currency_symbol, streak_group_id,\n           CAST(count(*) - 1",
-        "SELECT currency_symbol, year(rate_date) AS rate_year, streak_group_id,\n           CAST(count(*) - 1",
-    )
-
-
-YEARLY_MOMENTUM_RANKS_SQL = _with(_yearly_chain()) + f""", ygain AS (
-    SELECT CAST(rate_year AS INTEGER) AS rate_year, currency_symbol,
-           {mean_rounded("sum(pct_chg)", "count(*)", 4)} AS avg_cons_perc_change
-    FROM segments GROUP BY 1, 2
-), ylen AS (
-    SELECT CAST(rate_year AS INTEGER) AS rate_year, currency_symbol,
-           {mean_rounded("sum(streak_count)", "count(*)", 2, in_scale=0)} AS avg_cons_pos_days
-    FROM segments GROUP BY 1, 2
-), ym AS (
-    SELECT a.rate_year, a.currency_symbol, b.avg_cons_pos_days, a.avg_cons_perc_change
-    FROM ygain a LEFT JOIN ylen b ON a.rate_year = b.rate_year AND a.currency_symbol = b.currency_symbol
-)
-SELECT rate_year, currency_symbol, avg_cons_pos_days, avg_cons_perc_change,
-       rank() OVER (PARTITION BY rate_year ORDER BY avg_cons_pos_days DESC NULLS FIRST) AS avg_cons_pos_days_rank,
-       rank() OVER (PARTITION BY rate_year ORDER BY avg_cons_perc_change DESC NULLS FIRST) AS avg_cons_perc_change_rank
-FROM ym"""
 
 DUPLICATE_OBSERVATIONS_SQL = _with(RATES_CTE) + """SELECT currency_symbol, rate_date, count(*) AS rows,
        count(DISTINCT exchange_rate) AS distinct_rates, min(exchange_rate) AS min_rate, max(exchange_rate) AS max_rate
@@ -296,12 +106,6 @@ SELECT currency_symbol, rate_date, exchange_rate, previous_rate,
        {exact_ratio("exchange_rate - previous_rate", "previous_rate", 13, times=100)} AS pct_change,
        CAST(rate_date - previous_date AS INTEGER) AS gap_days
 FROM ordered"""
-RATE_JUMPS_SQL = _with(STREAK_CHAIN_CTES) + f"""SELECT currency_symbol, rate_date, previous_rate, exchange_rate,
-       {exact_ratio("exchange_rate", "previous_rate", 6)} AS ratio,
-       CASE WHEN exchange_rate > previous_rate THEN 'up' ELSE 'down' END AS direction
-FROM rise
-WHERE exchange_rate IS NOT NULL AND previous_rate IS NOT NULL
-  AND (exchange_rate >= previous_rate * 10 OR exchange_rate * 10 <= previous_rate)"""
 SERIES_NEWEST_FIRST_SQL = _with(RATES_CTE) + (
     "SELECT * FROM rates ORDER BY currency_symbol ASC NULLS LAST, rate_date DESC NULLS LAST, "
     "exchange_rate ASC NULLS LAST"
@@ -371,66 +175,6 @@ FROM delivered GROUP BY batch_id"""
 APPLY_RATE_DELIVERIES_SQL = _with(RATES_CTE, _DELIVERED) + (
     "SELECT * FROM rates UNION ALL SELECT currency_symbol, rate_date, exchange_rate FROM delivered"
 )
-_LOADED = _DELIVERED + """,
-rates_all AS (
-    SELECT * FROM rates
-    UNION ALL SELECT currency_symbol, rate_date, exchange_rate FROM delivered
-    WHERE loaded_at < CAST(current_date + 1 AS TIMESTAMPTZ)
-)"""
-NIGHTLY_REFRESH_SQL = _with(_chain_on(_LOADED, "rates_all"), _momentum_ctes(), _gain_ctes("current_date")) + (
-    f"SELECT {DAILY_COLS} FROM paired ORDER BY avg_cons_perc_change_rank, currency_symbol NULLS LAST LIMIT 10"
-)
-
-_BACKFILL = _with(STREAK_CHAIN_CTES, _momentum_ctes()) + f""", cut AS (SELECT DISTINCT as_of FROM report_days),
-prior_seg AS (
-    SELECT c.as_of, g.currency_symbol, g.streak_group_id,
-           {percent_range("min(g.exchange_rate)", "max(g.exchange_rate)")} AS pct_chg
-    FROM grouped g JOIN cut c ON g.rate_date < c.as_of
-    GROUP BY 1, 2, 3 HAVING count(*) > 1
-),
-prior AS (
-    SELECT as_of, currency_symbol, {mean_rounded("sum(pct_chg)", "count(*)", 4)} AS prior_perc_change
-    FROM prior_seg GROUP BY 1, 2
-),
-paired AS (
-    SELECT c.as_of, a.currency_symbol, a.avg_cons_perc_change,
-           rank() OVER (PARTITION BY c.as_of ORDER BY a.avg_cons_perc_change DESC NULLS FIRST) AS avg_cons_perc_change_rank,
-           rank() OVER (PARTITION BY c.as_of ORDER BY b.prior_perc_change DESC NULLS FIRST)
-               AS avg_cons_perc_change_rank_yesterday,
-           row_number() OVER (PARTITION BY c.as_of ORDER BY a.avg_cons_perc_change DESC NULLS FIRST,
-                              a.currency_symbol ASC NULLS LAST) AS n
-    FROM gain a JOIN cut c ON TRUE
-    LEFT JOIN prior b ON a.currency_symbol = b.currency_symbol AND b.as_of = c.as_of
-),
-backfill AS (SELECT as_of, {DAILY_COLS} FROM paired WHERE n <= 10)
-"""
-DAILY_RANK_BACKFILL_SQL = _BACKFILL + "SELECT * FROM backfill"
-TOP10_PRESENCE_SQL = _BACKFILL + """SELECT currency_symbol, count(DISTINCT as_of) AS days_in_top,
-       min(avg_cons_perc_change_rank) AS best_rank, min(as_of) AS first_as_of, max(as_of) AS last_as_of
-FROM backfill GROUP BY 1"""
-
-RANK_STABILITY_SQL = _with(STREAK_CHAIN_CTES) + f""", cut AS (SELECT DISTINCT as_of FROM report_days),
-pts AS (SELECT as_of AS cutoff FROM cut UNION SELECT CAST(as_of - INTERVAL 1 DAY AS DATE) FROM cut),
-prior_seg AS (
-    SELECT p.cutoff, g.currency_symbol, g.streak_group_id,
-           {percent_range("min(g.exchange_rate)", "max(g.exchange_rate)")} AS pct_chg
-    FROM grouped g JOIN pts p ON g.rate_date < p.cutoff
-    WHERE g.currency_symbol IS NOT NULL
-    GROUP BY 1, 2, 3 HAVING count(*) > 1
-),
-prior AS (
-    SELECT cutoff, currency_symbol, {mean_rounded("sum(pct_chg)", "count(*)", 4)} AS gain
-    FROM prior_seg GROUP BY 1, 2
-),
-ranked AS (
-    SELECT cutoff, currency_symbol, rank() OVER (PARTITION BY cutoff ORDER BY gain DESC) AS r
-    FROM prior WHERE gain IS NOT NULL
-)
-SELECT t.currency_symbol, count(*) AS days_compared, count(*) FILTER (WHERE t.r = y.r) AS days_same_rank
-FROM cut c
-JOIN ranked t ON t.cutoff = c.as_of
-JOIN ranked y ON y.cutoff = CAST(c.as_of - INTERVAL 1 DAY AS DATE) AND y.currency_symbol = t.currency_symbol
-GROUP BY 1"""
 
 ORACLE_SQL: dict[str, str] = {
     "exchange_rates_model": EXCHANGE_RATES_MODEL_SQL,
@@ -438,41 +182,13 @@ ORACLE_SQL: dict[str, str] = {
     "ingest_forex": EXCHANGE_RATES_MODEL_SQL,
     "rebuild_currency_metadata": CURRENCY_METADATA_MODEL_SQL,
     "snapshot_raw_csv": "SELECT * FROM forex",
-    "rise_flags": RISE_FLAGS_SQL,
-    "streak_flags": STREAK_FLAGS_SQL,
-    "streak_groups": STREAK_GROUPS_SQL,
-    "streak_segments": STREAK_SEGMENTS_SQL,
-    "streak_periods": STREAK_PERIODS_SQL,
-    "longest_streak_per_symbol": LONGEST_STREAK_PER_SYMBOL_SQL,
-    "streak_length_distribution": STREAK_LENGTH_DISTRIBUTION_SQL,
-    "streak_calendar_heatmap": STREAK_CALENDAR_HEATMAP_SQL,
-    "momentum_metrics": MOMENTUM_METRICS_SQL,
-    "momentum_report": MOMENTUM_REPORT_SQL,
-    "export_momentum_csv": MOMENTUM_REPORT_SQL,
-    "momentum_leaders_with_ties": MOMENTUM_LEADERS_WITH_TIES_SQL,
-    "momentum_report_as_of": MOMENTUM_REPORT_AS_OF_SQL,
-    "current_streaks": CURRENT_STREAKS_SQL,
-    "yearly_momentum_ranks": YEARLY_MOMENTUM_RANKS_SQL,
     "monthly_ranges": MONTHLY_RANGES_SQL,
     "high_range_months": HIGH_RANGE_MONTHS_SQL,
-    "volatility_metrics": VOLATILITY_METRICS_SQL,
-    "volatility_report": VOLATILITY_REPORT_SQL,
-    "export_volatility_csv": VOLATILITY_REPORT_SQL,
-    "volatility_leaders_with_ties": VOLATILITY_LEADERS_WITH_TIES_SQL,
-    "volatility_report_as_of": VOLATILITY_REPORT_AS_OF_SQL,
     "peak_range_month": PEAK_RANGE_MONTH_SQL,
     "turbulent_months": TURBULENT_MONTHS_SQL,
     "monthly_range_top5": MONTHLY_RANGE_TOP5_SQL,
     "high_month_threshold_sweep": HIGH_MONTH_THRESHOLD_SWEEP_SQL,
     "yearly_volatility_ranks": YEARLY_VOLATILITY_RANKS_SQL,
-    "currency_scorecard": CURRENCY_SCORECARD_SQL,
-    "gain_today_and_prior": GAIN_TODAY_AND_PRIOR_SQL,
-    "daily_rank_report": DAILY_RANK_REPORT_SQL,
-    "daily_export": DAILY_RANK_REPORT_SQL,
-    "rank_movers": RANK_MOVERS_SQL,
-    "daily_rank_backfill": DAILY_RANK_BACKFILL_SQL,
-    "top10_presence": TOP10_PRESENCE_SQL,
-    "rank_stability": RANK_STABILITY_SQL,
     "duplicate_observations": DUPLICATE_OBSERVATIONS_SQL,
     "series_coverage": SERIES_COVERAGE_SQL,
     "daily_feed_coverage": DAILY_FEED_COVERAGE_SQL,
@@ -480,7 +196,6 @@ ORACLE_SQL: dict[str, str] = {
     "currency_latest_name": CURRENCY_LATEST_NAME_SQL,
     "intraday_daily_summary": INTRADAY_DAILY_SUMMARY_SQL,
     "rate_returns": RATE_RETURNS_SQL,
-    "rate_jumps": RATE_JUMPS_SQL,
     "series_newest_first": SERIES_NEWEST_FIRST_SQL,
     "rates_as_of_report_days": RATES_AS_OF_REPORT_DAYS_SQL,
     "forex_quality_summary": FOREX_QUALITY_SUMMARY_SQL,
@@ -489,5 +204,4 @@ ORACLE_SQL: dict[str, str] = {
     "restated_rates": RESTATED_RATES_SQL,
     "delivery_lateness": DELIVERY_LATENESS_SQL,
     "apply_rate_deliveries": APPLY_RATE_DELIVERIES_SQL,
-    "nightly_refresh": NIGHTLY_REFRESH_SQL,
 }

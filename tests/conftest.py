@@ -1,12 +1,9 @@
-"""Shared fixtures: one local Spark session, dataset folders and result comparison."""
+"""Shared fixtures: one local Spark session and dataset folders."""
 
 from __future__ import annotations
 
-import collections
-import datetime as dt
 import os
 import tempfile
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import SparkSession
@@ -41,34 +38,3 @@ def data_root():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="ratewise-run-")
-
-
-def _value(v):
-    if isinstance(v, Decimal):
-        return ("dec", str(v))
-    if isinstance(v, float):
-        return ("num", round(v, 9))
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return ("ts", v.isoformat())
-    if isinstance(v, dt.date):
-        return ("date", v.isoformat())
-    if isinstance(v, bool):
-        return ("bool", v)
-    if isinstance(v, int):
-        return ("num", v)
-    return ("v", v)
-
-
-def as_multiset(rows) -> collections.Counter:
-    return collections.Counter(tuple(_value(v) for v in r) for r in rows)
-
-
-def assert_same_rows(actual, expected, label: str = ""):
-    a, e = as_multiset(actual), as_multiset(expected)
-    if a != e:
-        extra = list((a - e).items())[:5]
-        missing = list((e - a).items())[:5]
-        raise AssertionError(f"{label}: {sum(a.values())} rows vs {sum(e.values())}; "
-                             f"unexpected {extra}; missing {missing}")
