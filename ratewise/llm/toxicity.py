@@ -21,6 +21,9 @@ from ratewise.llm.words import LOWER, Words, slices, text_bytes
 BUCKETS = 1 << 20
 """Size of the table of weights, whatever the vocabulary."""
 
+PART = 500
+"""Labelled documents that are cut into cues at a time."""
+
 # Letters and digits in lower case; all other ASCII separates words.
 _LETTERS = np.where(np.isin(np.arange(256), [*b"abcdefghijklmnopqrstuvwxyz0123456789", *range(128, 256)])[LOWER], LOWER, 32).astype(np.uint8)
 _ENDS = np.isin(np.arange(256), [*b".!?\n"])
@@ -67,21 +70,29 @@ def fit(texts: list[str | None], toxic: np.ndarray, rounds: int = 400) -> Toxici
     if not 0 < toxic.sum() < len(toxic):
         return ToxicityModel(float(np.log(share / (1 - share))), weights)
     column = pa.array(texts, pa.string())
-    words, sentence, found = cues(column)
-    owner = np.repeat(np.arange(len(texts)), words.word_counts())
-    both = np.unique((found.astype(np.int64) * len(texts) + owner[:, None]).ravel())
-    bucket, document = both // len(texts), both % len(texts)
-    bad = np.bincount(bucket[toxic[document]], minlength=BUCKETS)
-    good = np.bincount(bucket[~toxic[document]], minlength=BUCKETS)
+    parts = range(0, len(texts), PART)
+    bad, good = np.zeros(BUCKETS, np.int32), np.zeros(BUCKETS, np.int32)
+    for start in parts:
+        words, _, found = cues(column.slice(start, PART))
+        owner = np.repeat(np.arange(len(words.first) - 1), words.word_counts())
+        both = np.unique((found.astype(np.int64) * PART + owner[:, None]).ravel())
+        guilty = toxic[start + both % PART]
+        bad += np.bincount(both[guilty] // PART, minlength=BUCKETS).astype(np.int32)
+        good += np.bincount(both[~guilty] // PART, minlength=BUCKETS).astype(np.int32)
     useful = (bad >= 2) & ((bad / toxic.sum()) >= 4 * (good + 0.5) / (~toxic).sum())
     # Compact numbers for the useful cues; each counts once in a sentence.
     number = np.cumsum(useful) - 1
     size = max(1, int(useful.sum()))
-    at = useful[found]
-    pairs = np.unique(np.repeat(sentence, 3).reshape(-1, 3)[at].astype(np.int64) * size + number[found[at]])
-    row, cue = pairs // size, pairs % size
-    _, head = np.unique(sentence, return_index=True)
-    home = owner[head]
+    homes, pairs, sentences = [], [], 0
+    for start in parts:
+        words, sentence, found = cues(column.slice(start, PART))
+        owner = np.repeat(np.arange(len(words.first) - 1), words.word_counts())
+        homes.append(start + owner[np.flatnonzero(np.diff(sentence, prepend=-1))])
+        word, kind = np.nonzero(useful[found])
+        pairs.append(np.unique((sentences + sentence[word]) * size + number[found[word, kind]]))
+        sentences += len(homes[-1])
+    home, both = np.concatenate(homes), np.concatenate(pairs)
+    row, cue = both // size, both % size
     w, bias = np.zeros(size), -6.0
     scale_w, scale_b = 1e-8, 1e-8
     # One step length for all weights: cues shared by many word forms learn most, and serve new forms.
