@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewise.llm.components import connected_components
+from ratewise.llm.components import connected_components, join_components
 from ratewise.llm.tables import stored
 from ratewise.llm.words import LOWER, Words, mix, shingles, signed, slices
 
@@ -276,8 +276,7 @@ def linked_groups(docs: DataFrame, keys: Callable[[DataFrame], DataFrame], liken
         pairs = _open_pairs(shared, components, nodes, likeness, every)
         more = stored(_links(docs, pairs, nodes, shingle, likeness), "links")
         if not more.isEmpty():
-            links = links.unionByName(more)
-            components = connected_components(links)
+            components = join_components(components, more)
     grouped = nodes.select("node", "doc_id").join(components, "node", "left")
     grouped = grouped.select("node", "doc_id", F.coalesce("component", "node").alias("component"))
     names = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
