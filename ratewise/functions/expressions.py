@@ -26,7 +26,7 @@ PERCENT_SCALE = 13
 
 # Valid date text: trimmed, year-month-day digits, then optionally a space or a
 # 'T' and a time of day.
-DATE_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T].*)?$"
+DATE_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?)?$"
 
 NULL_DAY = _dt.date(9999, 12, 31)
 """Stand-in date for NULL dates inside non-null grouping keys (paired with a flag)."""
@@ -50,6 +50,12 @@ def parse_rate_date(text: Column) -> Column:
     return F.substring(F.trim(text), 1, 10).try_cast("date")
 
 
+def checked_rate_date(text: Column) -> Column:
+    """``parse_rate_date``, but text that is not a valid date stops the job. NULL stays NULL."""
+    bad = text.isNotNull() & ~date_text_is_valid(text)
+    return F.when(bad, F.raise_error(F.concat(F.lit("invalid date text: "), text))).otherwise(parse_rate_date(text))
+
+
 def time_of_day(text: Column) -> Column:
     """Time of day carried after the date, as text; ``00:00:00`` when there is none."""
     rest = F.trim(F.substring(F.trim(text), 12, 64))
@@ -81,22 +87,22 @@ def exact_ratio(num: Column, den: Column, scale: int, in_scale: int = RATE_SCALE
 
     Spark's decimal division rounds at a scale chosen by its type rules, and a
     second rounding to the wanted scale can then be off by one unit in the last
-    place. Here the quotient is taken on integers: floor division, a remainder
-    check to undo any rounding up by Spark, then one rounding step. ``num`` and
-    ``den`` must have at most ``in_scale`` fractional digits. A zero divisor
-    raises, as plain division does.
+    place. Here whole part and fraction are divided apart, each after its
+    remainder is taken off, so both divisions come out even and neither
+    overflows while the answer fits. ``num`` and ``den`` must have at most
+    ``in_scale`` fractional digits. A zero divisor raises, as plain division does.
     """
     a = _unscaled(num, in_scale) * F.lit(times)
     b = _unscaled(den, in_scale)
-    sign = F.when((a < 0) != (b < 0), F.lit(-1)).otherwise(F.lit(1))
-    n = (F.abs(a) * F.lit(Decimal(10) ** scale)).cast("decimal(38,0)")
-    d = F.abs(b).cast("decimal(38,0)")
-    q0 = F.floor(n / d).cast("decimal(38,0)")
-    r0 = (n - q0 * d).cast("decimal(38,0)")
-    q = F.when(r0 < 0, q0 - 1).otherwise(q0)
-    r = F.when(r0 < 0, r0 + d).otherwise(r0)
-    rounded = (F.when(r * 2 >= d, q + 1).otherwise(q) * sign).cast(f"decimal({38 - scale},0)")
-    return (rounded / F.lit(Decimal(10) ** scale).cast(f"decimal({scale + 1},0)")).cast(f"decimal(38,{scale})")
+    n, d = F.abs(a).cast("decimal(38,0)"), F.abs(b).cast("decimal(38,0)")
+    rest = n % d
+    whole = ((n - rest) / d).cast(f"decimal({37 - scale},0)")
+    parts = (rest * F.lit(Decimal(10) ** scale)).cast("decimal(38,0)")
+    left = parts % d
+    units = ((parts - left) / d).cast(f"decimal({scale + 1},0)") + F.when(left * 2 >= d, F.lit(1)).otherwise(F.lit(0))
+    fraction = (units / F.lit(Decimal(10) ** scale).cast(f"decimal({scale + 1},0)")).cast(f"decimal({scale + 1},{scale})")
+    value = (whole + fraction).cast(f"decimal(38,{scale})")
+    return F.when((a < 0) != (b < 0), -value).otherwise(value)
 
 
 def percent_range(low: Column, high: Column, scale: int = PERCENT_SCALE) -> Column:

@@ -133,7 +133,7 @@ FOREX_QUALITY_SUMMARY_SQL = """SELECT count(*) AS rows,
        count(*) FILTER (WHERE length(trim(date)) > 10) AS timed_dates
 FROM forex"""
 QUARANTINE_BAD_FOREX_ROWS_SQL = """SELECT currency, currency_name, date, exchange_rate,
-       CASE WHEN date IS NOT NULL AND NOT (regexp_matches(trim(date), '^\\d{4}-\\d{2}-\\d{2}([ T].*)?$')
+       CASE WHEN date IS NOT NULL AND NOT (regexp_matches(trim(date), '^\\d{4}-\\d{2}-\\d{2}([ T]([01]\\d|2[0-3]):[0-5]\\d(:[0-5]\\d(\\.\\d+)?)?)?$')
                  AND TRY_CAST(substr(trim(date), 1, 10) AS DATE) IS NOT NULL) THEN 'bad_date'
             WHEN exchange_rate IS NOT NULL AND (isnan(exchange_rate) OR abs(exchange_rate) >= 1e10) THEN 'bad_rate'
             WHEN exchange_rate IS NOT NULL AND CAST(exchange_rate AS DECIMAL(20,10)) <= 0 THEN 'non_positive_rate'

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +30,14 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for intermediate tables and checkpoints.
 
     Taken from ``spark.checkpoint.dir``, which on a cluster names shared
-    storage. Only when it is unset is a folder under the SQL warehouse chosen
-    and registered as the checkpoint folder.
+    storage; a cluster without that setting is refused. Only in local mode is a
+    folder under the SQL warehouse chosen instead and registered.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir() if hasattr(spark.sparkContext, "getCheckpointDir") else None
+    if not root and not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_checkpoints"
