@@ -75,8 +75,11 @@ def top_k(ranked: DataFrame, rank_col: str, k: int, key: str = "currency_symbol"
 
 
 def stack_leaderboards(ranked: DataFrame, rank_cols: Sequence[str], k: int, key: str = "currency_symbol",
-                       columns: Sequence[str] | None = None) -> DataFrame:
-    """Top-``k`` lists by each rank column, stacked in order; a key in several lists appears in each."""
+                       columns: Sequence[str] | None = None, number: str | None = None) -> DataFrame:
+    """Top-``k`` lists by each rank column, stacked in order; a key in several lists appears in each.
+
+    ``number`` names a column for line numbers from 1.
+    """
     columns = list(columns or ranked.columns)
     lists = [
         top_k(ranked, rc, k, key).select(F.lit(i).alias("_list"), *columns) for i, rc in enumerate(rank_cols)
@@ -86,7 +89,10 @@ def stack_leaderboards(ranked: DataFrame, rank_cols: Sequence[str], k: int, key:
         out = out.unionByName(part)
     order = [F.col("_list")]
     order += [F.when(F.col("_list") == i, F.col(rc)) .asc_nulls_last() for i, rc in enumerate(rank_cols)]
-    return out.orderBy(*order, F.col(key).asc_nulls_last()).drop("_list")
+    order.append(F.col(key).asc_nulls_last())
+    if number:  # the lists together hold a few times k rows
+        out = out.withColumn(number, F.row_number().over(Window.orderBy(*order)))
+    return out.orderBy(*order).drop("_list")
 
 
 def leaders_with_ties(ranked: DataFrame, rank_cols: Sequence[str], k: int, columns: Sequence[str]) -> DataFrame:

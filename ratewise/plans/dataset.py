@@ -14,7 +14,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewise.operators import approx, deliveries, model, profile, series, volatility
+from ratewise.operators import approx, deliveries, history, model, profile, series, volatility
 from ratewise.plans import jobs, reports
 from ratewise.session import new_work_dir
 from ratewise.sources import raw as raw_io
@@ -242,6 +242,30 @@ def quarantine_bad_forex_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.quarantine_forex(spark, raw_io.dataset_path(data_dir, "forex"), new_work_dir(spark, "quarantine"))
 
 
+# Clean daily series
+
+
+def clean_daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.clean_daily_rates(_forex(spark, data_dir))
+
+
+def redenomination_adjusted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.redenomination_adjusted_rates(_forex(spark, data_dir))
+
+
+def rebase_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.rebase_rates(_forex(spark, data_dir))
+
+
+def currency_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.currency_risk_profile(redenomination_adjusted_rates(spark, data_dir))
+
+
+def momentum_follow_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    adjusted = redenomination_adjusted_rates(spark, data_dir)
+    return history.momentum_follow_through(adjusted, reports.yearly_momentum_ranks(adjusted))
+
+
 # Approximate statistics
 
 
@@ -264,8 +288,21 @@ def approx_rows_per_currency(spark: SparkSession, data_dir: str) -> DataFrame:
 # Deliveries
 
 
+def _latest_rates(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
+    """The two inputs of the latest-rates table and a new place to keep it."""
+    inputs = (raw_io.dataset_path(data_dir, name) for name in ("forex", "rate_deliveries"))
+    return *inputs, new_work_dir(spark, "latest")
+
+
 def upsert_latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deliveries.latest_rates(deliveries.typed_with_batch(_forex(spark, data_dir), _deliveries(spark, data_dir)))
+    return jobs.upsert_latest_rates(spark, *_latest_rates(spark, data_dir))
+
+
+def withdraw_delivery_batch(spark: SparkSession, data_dir: str, batch_id: int = 40) -> DataFrame:
+    """The latest-rates table after one batch was loaded and taken back."""
+    places = _latest_rates(spark, data_dir)
+    jobs.upsert_latest_rates(spark, *places)
+    return jobs.withdraw_delivery_batch(spark, *places, batch_id)
 
 
 def restated_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,6 +339,17 @@ def ingest_forex(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.ingest_forex(spark, raw_io.dataset_path(data_dir, "forex"), new_work_dir(spark, "ingest"))
 
 
+def create_rate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.create_rate_tables(spark, raw_io.dataset_path(data_dir, "forex"), new_work_dir(spark, "tables"))
+
+
+def stored_rates_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw dataset, then run all reports over the stored rates."""
+    warehouse = new_work_dir(spark, "ingest")
+    jobs.ingest_forex(spark, raw_io.dataset_path(data_dir, "forex"), warehouse)
+    return jobs.stored_rates_reports(spark, warehouse)
+
+
 def rebuild_currency_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.rebuild_currency_metadata(spark, raw_io.dataset_path(data_dir, "forex"),
                                           new_work_dir(spark, "metadata"))

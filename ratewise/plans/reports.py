@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ratewise.operators import momentum, ranking, series, volatility
 from ratewise.operators.momentum import MOMENTUM_COLUMNS, as_of_column
 from ratewise.operators.volatility import THRESHOLD, VOLATILITY_COLUMNS
+from ratewise.session import materialize
 
 DAILY_COLUMNS = [
     "currency_symbol",
@@ -76,6 +77,29 @@ def daily_rank_from_days(days: DataFrame, as_of=None, k: int = 10) -> DataFrame:
     )
 
 
+def all_reports(rates: DataFrame, as_of=None) -> DataFrame:
+    """The lines of the momentum, volatility and daily rank reports in one table.
+
+    ``report`` and ``line_no`` tell where a line stands; columns that a report lacks are NULL.
+    """
+    days = materialize(series.streak_days(rates))
+    lists = {
+        "momentum": (momentum.momentum_metrics(series.segments_from_days(days)),
+                     ["avg_cons_pos_days_rank", "avg_cons_perc_change_rank"], 5, MOMENTUM_COLUMNS),
+        "volatility": (volatility_metrics(rates), ["max_variance_rank", "high_months_rank"], 5, VOLATILITY_COLUMNS),
+        "daily_rank": (momentum.gain_today_and_prior(days, as_of), ["avg_cons_perc_change_rank"], 10, DAILY_COLUMNS),
+    }
+    parts = [ranking.stack_leaderboards(metrics, ranks, k, columns=columns, number="line_no").withColumn("report", F.lit(name))
+             for name, (metrics, ranks, k, columns) in lists.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out.select(
+        "report", "line_no", "currency_symbol", "avg_cons_pos_days", "avg_cons_perc_change", "avg_cons_pos_days_rank",
+        "avg_cons_perc_change_rank", "avg_cons_perc_change_rank_yesterday", "max_monthly_variance", "max_variance_rank",
+        "high_variance_months", "high_months_rank")
+
+
 def rank_movers(rates: DataFrame, as_of=None) -> DataFrame:
     """Currencies whose gain rank differs between the previous day and today, with the size of the move."""
     paired = gain_today_and_prior(rates, as_of)
