@@ -46,6 +46,11 @@ def differing(sizes: np.ndarray, likeness: Fraction) -> np.ndarray:
     return sizes - 2 * -(-shared * sizes // whole)
 
 
+def differing_up_to(sizes: np.ndarray, likeness: Fraction) -> np.ndarray:
+    """The same for all sums of at most ``sizes``: a sum that is smaller by one can allow one shingle more."""
+    return np.maximum(differing(sizes, likeness), differing(sizes - 1, likeness))
+
+
 def block_keys(owner: np.ndarray, found: np.ndarray, sizes: np.ndarray, likeness: Fraction) -> tuple[np.ndarray, np.ndarray]:
     """(text number, key) of the sketch blocks on which a text meets others.
 
@@ -62,9 +67,9 @@ def block_keys(owner: np.ndarray, found: np.ndarray, sizes: np.ndarray, likeness
     for up in (0, 1):
         table = np.where(sizes > 0, band + up, 0)
         top = bounds[table + 1] - 1
-        most = differing(2 * top, likeness)
+        most = differing_up_to(2 * top, likeness)
         blocks = most + 1 + most // SPARE
-        sent = differing(sizes + np.minimum(top, sizes * likeness.denominator // likeness.numerator), likeness) + 1
+        sent = differing_up_to(sizes + np.minimum(top, sizes * likeness.denominator // likeness.numerator), likeness) + 1
         sent = np.where((most > 0) & (sizes > 0), sent, 0)  # where no shingle may differ, only equal sets link
         use = sent[owner] > 0
         text, code = owner[use], found[use]

@@ -9,7 +9,9 @@ import itertools
 import os
 import random
 import re
+from fractions import Fraction
 
+import numpy as np
 import pytest
 
 from ratewise.llm import bpe, chat, debruijn, minhash, mixing, parity_join, suffix_array, toxicity, warc
@@ -100,6 +102,32 @@ def test_every_near_duplicate_link_is_found(docs, rows):
     assert got == _groups(rows, 85, 4)
 
 
+@pytest.mark.parametrize("percent", [50, 80, 85, 95])
+def test_linked_sets_of_all_small_sizes_share_a_block(percent):
+    draw, sets, pairs = np.random.default_rng(2), [], []
+    for small, large in itertools.combinations_with_replacement(range(1, 61), 2):
+        shared = -(-percent * (small + large) // (100 + percent))  # the fewest that make a link
+        if shared <= small and shared < large:
+            codes = draw.integers(0, 1 << 63, small + large - shared, np.uint64)
+            pairs.append((small, large))
+            sets += [codes[:small], codes[small - shared :]]
+    sizes = np.array([len(s) for s in sets])
+    text, key = parity_join.block_keys(np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets), sizes, Fraction(percent, 100))
+    keys = collections.defaultdict(set)
+    for t, k in zip(text.tolist(), key.tolist()):
+        keys[t].add(k)
+    assert [p for i, p in enumerate(pairs) if not keys[2 * i] & keys[2 * i + 1]] == []
+
+
+def test_short_texts_that_differ_by_a_word_are_linked(spark):
+    words = "one two three four five six seven eight nine ten eleven twelve thirteen".split()
+    rows = [(100 * n + k, " ".join(f"{w}{n}" for w in words[: n + k]), None, None, 0) for n in range(4, 13) for k in (0, 1)]
+    texts = spark.createDataFrame(rows, SCHEMA)
+    for percent, shingle in ((85, 4), (80, 5)):
+        found = parity_join.near_duplicate_groups(texts, percent, shingle).collect()
+        assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _groups(rows, percent, shingle)
+
+
 def test_minhash_groups_and_fingerprints(docs, rows):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in minhash.similar_documents(docs).collect()}
     assert got == _groups(rows, 80, 5)
