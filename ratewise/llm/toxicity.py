@@ -1,8 +1,9 @@
 """Toxic documents, and the sentences that make them so, learnt from labels of whole documents.
 
-Each sentence gets a probability of its own, and a document is toxic if any of its
-sentences is (noisy-or). The labels name only documents; fitting the noisy-or to
-them finds out which sentences, and so which words, are to blame.
+Each sentence with cues gets a probability of its own, and a document is toxic if any
+of its sentences is (noisy-or). The labels name only documents; fitting the noisy-or to
+them finds out which sentences, and so which words, are to blame. Slight doubts add up
+only within a stretch of sentences, so that a text isn't toxic for its length.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ BUCKETS = 1 << 20
 PART = 500
 """Labelled documents that are cut into cues at a time."""
 
+STRETCH = 20
+"""Sentences in a row whose probabilities are put together; the most toxic stretch decides."""
+
 # Letters and digits in lower case; all other ASCII separates words.
 _LETTERS = np.where(np.isin(np.arange(256), [*b"abcdefghijklmnopqrstuvwxyz0123456789", *range(128, 256)])[LOWER], LOWER, 32).astype(np.uint8)
 _ENDS = np.isin(np.arange(256), [*b".!?\n"])
@@ -48,7 +52,7 @@ def cues(column: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
 
 @dataclass
 class ToxicityModel:
-    """``bias`` is the log-odds of a sentence without cues; ``weights`` are added for each cue."""
+    """``bias`` is the log-odds of a document without cues; ``weights`` are added for each cue of a sentence."""
 
     bias: float
     weights: np.ndarray
@@ -58,6 +62,14 @@ def _softplus(x: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, x)
 
 
+def _most_toxic(doubt: np.ndarray, home: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` documents the largest sum of ``doubt`` over ``STRETCH`` sentences in a row; ``home`` is sorted."""
+    sums, ends = np.append(0, np.cumsum(doubt)), np.cumsum(np.bincount(home, minlength=count))
+    out = np.zeros(count)
+    np.maximum.at(out, home, sums[np.minimum(np.arange(len(home)) + STRETCH, ends[home])] - sums[:-1])
+    return out
+
+
 def fit(texts: list[str | None], toxic: np.ndarray, rounds: int = 400) -> ToxicityModel:
     """Fit sentence weights to document labels.
 
@@ -93,19 +105,22 @@ def fit(texts: list[str | None], toxic: np.ndarray, rounds: int = 400) -> Toxici
         sentences += len(homes[-1])
     home, both = np.concatenate(homes), np.concatenate(pairs)
     row, cue = both // size, both % size
+    spoken = np.bincount(home, minlength=len(texts)) > 0
     w, bias = np.zeros(size), -6.0
     scale_w, scale_b = 1e-8, 1e-8
     # One step length for all weights: cues shared by many word forms learn most, and serve new forms.
     for _ in range(rounds):
         z = bias + np.bincount(row, weights=w[cue], minlength=len(home))
-        clean = np.bincount(home, weights=_softplus(z), minlength=len(texts))  # -log P(no toxic sentence)
+        # -log P(not toxic): the bias counts once in a document, and sentences without cues add nothing.
+        clean = spoken * _softplus(bias) + np.bincount(home, weights=_softplus(z) - _softplus(bias), minlength=len(texts))
         blame = np.where(toxic, -1 / np.maximum(np.expm1(np.minimum(clean, 50)), 1e-9), 1.0)
         slope = blame[home] / (1 + np.exp(-z))
         step = np.bincount(cue, weights=slope[row], minlength=size) + 0.01
         scale_w += (step**2).max()
-        scale_b += slope.sum() ** 2
+        lean = slope.sum() + (blame[spoken].sum() - blame[home].sum()) / (1 + np.exp(-bias))
+        scale_b += lean**2
         w = np.maximum(0, w - 2 * step / np.sqrt(scale_w))
-        bias -= slope.sum() / np.sqrt(scale_b)
+        bias -= lean / np.sqrt(scale_b)
     weights[useful] = w[: int(useful.sum())]
     return ToxicityModel(float(bias), weights)
 
@@ -126,7 +141,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 8000, longest: int =
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add toxicity (0 to 1) and toxic_sentences (texts of the sentences at 0.5 or more) to each document.
 
-    The whole ``text`` counts. A null or empty text, or one without words, has the
+    The whole ``text`` counts, and its most toxic stretch decides. A null or empty text, or one without words, has the
     score 0. All columns are kept.
     """
     bias, weights = model.bias, model.weights
@@ -140,7 +155,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             at = np.flatnonzero(weights[found].any(axis=1))
             pairs = np.unique((np.repeat(sentence[at], 3) * BUCKETS + found[at].ravel()))
             z = bias + np.bincount(pairs // BUCKETS, weights=weights[pairs % BUCKETS], minlength=len(head))
-            total = np.bincount(owner[head], weights=_softplus(z), minlength=batch.num_rows)
+            total = (words.word_counts() > 0) * _softplus(bias) + _most_toxic(_softplus(z) - _softplus(bias), owner[head], batch.num_rows)
             named: list[list[str]] = [[] for _ in range(batch.num_rows)]
             data, _ = text_bytes(batch.column("text"))
             last = np.append(head[1:], len(sentence)) - 1

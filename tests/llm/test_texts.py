@@ -221,3 +221,15 @@ def test_toxic_sentences_are_learnt_from_document_labels(spark, data_root):
     wrong = sum(r.toxicity >= 0.5 for r in held_out if not r.toxic)
     assert caught >= 0.8 * sum(r.toxic for r in held_out) and wrong <= 0.01 * len(held_out)
     assert all(bool(r.toxic_sentences) for r in held_out if r.toxicity > 0.9)
+    # A text of several MB, put together from harmless ones, is harmless too.
+    harmless = toxicity.score(docs, model).join(labels.where("toxic = 0"), "doc_id").where("toxicity < 0.5").orderBy("doc_id")
+    long = "\n".join(r.text for r in harmless.select("text").collect() if r.text)
+    assert len(long) > 5_000_000
+    rows = spark.createDataFrame([(long,)], "text string")
+    assert toxicity.score(rows, model).first().toxicity < 0.5
+
+
+def test_harmless_labels_only_make_no_long_text_toxic(spark):
+    model = toxicity.fit(["one. two", "three"], np.array([False, False]))
+    texts = spark.createDataFrame([("word. " * n,) for n in (0, 1, 100_000)], "text string")
+    assert [round(r.toxicity, 6) for r in toxicity.score(texts, model).collect()] == [0, 0.166667, 0.166667]
