@@ -116,44 +116,62 @@ def _member(data: memoryview, at: int) -> tuple[bytes, int]:
     return b"".join(content), end - len(unpack.unused_data)
 
 
+def _unpacked(content: bytes) -> Iterator[tuple[dict[str, str] | None, bytes, str | None]]:
+    """(headers, block, error) of the records in a sound gzip member, and of each gap between valid ones."""
+    view, at, gap, error = memoryview(content), 0, None, None
+    while at < len(content):
+        try:
+            headers, block, end = _record(view, at)
+        except Damaged as wrong:
+            if gap is None:
+                gap, error = at, str(wrong)
+            following = VERSION.search(content, at + 1)
+            at = following.start() if following else len(content)
+            continue
+        if gap is not None:
+            yield None, b"", f"{error}: bytes {gap} to {at} of the unpacked member"
+            gap = None
+        yield headers, block, None
+        at = end
+    if gap is not None:
+        yield None, b"", f"{error}: bytes {gap} to {at} of the unpacked member"
+
+
 def salvage(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, bytes, str | None]]:
     """All that can be read of an archive: (offset, length, headers, block, error).
 
     Records have headers and a block. After a record or gzip member that fails a
     check, the next valid one is searched for; the bytes between come as one gap,
     with the first error and no headers. Offsets are those in the file; records of
-    one gzip member share its offset and length.
+    one gzip member share its offset and length, also with the gaps between them,
+    whose errors tell the place in the unpacked member.
     """
     view, at, gap, error = memoryview(data), 0, None, None
     starts = re.compile(VERSION.pattern + b"|" + re.escape(MEMBER))
     while at < len(data):
-        found: list[tuple[dict[str, str], bytes]] = []
         try:
             if data.startswith(MEMBER, at):
                 content, end = _member(view, at)
-                inner = 0
-                while inner < len(content):
-                    headers, block, inner = _record(memoryview(content), inner)
-                    found.append((headers, block))
+                found = list(_unpacked(content))
             else:
                 headers, block, end = _record(view, at)
-                found.append((headers, block))
+                found = [(headers, block, None)]
         except Damaged as wrong:
             if gap is None:
                 gap, error = at, str(wrong)
-            # Records before the damage inside a sound member are kept.
-            if not found:
-                following = starts.search(data, at + 1)
-                at = following.start() if following else len(data)
-                continue
+            following = starts.search(data, at + 1)
+            at = following.start() if following else len(data)
+            continue
+        if found and all(wrong for _, _, wrong in found):  # no record in this member: it is part of a gap
+            if gap is None:
+                gap, error = at, found[0][2]
+            at = end
+            continue
         if gap is not None:
-            if gap < at:
-                yield gap, at - gap, None, b"", error
-            else:
-                yield at, end - at, None, b"", error
+            yield gap, at - gap, None, b"", error
             gap = None
-        for headers, block in found:
-            yield at, end - at, headers, block, None
+        for headers, block, wrong in found:
+            yield at, end - at, headers, block, wrong
         at = end
     if gap is not None:
         yield gap, len(data) - gap, None, b"", error

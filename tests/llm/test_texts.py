@@ -198,6 +198,20 @@ def test_archives_and_salvage(spark):
     assert sum(r[2] is not None for r in packed) == 5 and [r[:2] for r in packed if r[4]] == [(len(members[0]), len(members[1]))]
 
 
+@pytest.mark.parametrize("bad", [{0}, {1}, {0, 2, 3}, {4}, {0, 1, 2, 3, 4}])
+def test_records_after_a_damaged_one_in_the_same_gzip_member(bad):
+    # Made-up records; a wrong digest marks the damaged ones.
+    def record(i):
+        digest = "0" * 40 if i in bad else hashlib.sha1(b"block%d" % i).hexdigest()
+        return f"WARC/1.1\r\nWARC-Block-Digest: sha1:{digest}\r\nContent-Length: 6\r\n\r\nblock{i}\r\n\r\n".encode()
+
+    member, last = gzip.compress(b"".join(map(record, range(5)))), gzip.compress(record(5))
+    found = list(warc.salvage(member + last))
+    assert [r[3] for r in found if r[2]] == [b"block%d" % i for i in range(6) if i not in bad]
+    gaps = [r for r in found if r[4]]
+    assert len(gaps) == sum(i - 1 not in bad for i in bad) and all(r[:2] == (0, len(member)) for r in gaps)
+
+
 def test_encoding_equals_the_tokenizers_library(spark, docs):
     tokenizers = pytest.importorskip("tokenizers")
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
