@@ -88,17 +88,18 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     Both tables have vec_id and embedding. A query's own vec_id is no candidate.
     Scores are exact, in double precision; ties go to the smaller vec_id. Vectors
     that are null or zero, have null or non-finite components, or not as many as
-    the first of the pivots take no part. Pivots are picked from a sample of ``SAMPLE`` rows,
+    most of ``vectors`` take no part. Pivots are picked from a sample of ``SAMPLE`` rows,
     and all rows are indexed. Every block of queries visits every shard of the index.
     """
     spark = vectors.sparkSession
     base, asked = stored(usable(vectors), "vectors"), usable(queries)
-    sample = base.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).collect()
-    if not sample:
+    usual = base.groupBy(F.size("vector").alias("width")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "width").first()
+    if not usual:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    width = len(sample[0]["vector"])
-    pivots = pick_pivots(np.array([r["vector"] for r in sample if len(r["vector"]) == width]), PIVOTS)
+    width = usual["width"]
     base, asked = base.where(F.size("vector") == width), asked.where(F.size("vector") == width)
+    sample = base.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).collect()
+    pivots = pick_pivots(np.array([r["vector"] for r in sample]), PIVOTS)
     squares = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
     rows, longest = base.agg(F.count("*"), F.sqrt(F.max(squares))).first()
     shards, blocks = -(-rows // SHARD), max(1, -(-asked.count() // BLOCK))
