@@ -14,6 +14,7 @@ from ratewise.llm.mixing import mix_sources
 from ratewise.llm.parity_join import near_duplicate_groups
 from ratewise.llm.pivots import nearest
 from ratewise.llm.suffix_array import repeated_passages
+from ratewise.llm.token_files import token_index, write_token_files
 from ratewise.llm.toxicity import score, train
 from ratewise.llm.warc import read_archives, write_archives
 from ratewise.session import new_work_dir
@@ -107,3 +108,14 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizer: str | None =
     ids = F.col("ids").cast("array<string>")
     digests = encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(ids, " "), 256).alias("ids_sha256"), "ids")
     return decode_ids(digests, tokenizer).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def filed_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to files, and list from these where each document stands.
+
+    ``tokenizer`` is a tokenizer file; by default byte_bpe_50k.json in the folder
+    that the environment variable TOKENIZER_DIR names. Id 2 ends each document.
+    """
+    path = new_work_dir(spark, "tokens")
+    write_token_files(_table(spark, folder, "documents"), path, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2)
+    return token_index(spark, path)
