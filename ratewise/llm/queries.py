@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.llm.bpe import decode_ids, encode_texts
 from ratewise.llm.chat import format_chats, read_chats
+from ratewise.llm.codebooks import compress_vectors
 from ratewise.llm.debruijn import remove_repeated_passages
 from ratewise.llm.mixing import mix_sources
 from ratewise.llm.parity_join import near_duplicate_groups
@@ -119,3 +121,10 @@ def filed_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None)
     path = new_work_dir(spark, "tokens")
     write_token_files(_table(spark, folder, "documents"), path, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2)
     return token_index(spark, path)
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes of 16 parts for all embeddings, their errors, and a digest of the codebooks."""
+    encoded, books = compress_vectors(_table(spark, folder, "embeddings"))
+    digest = sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return encoded.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
