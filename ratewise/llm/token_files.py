@@ -9,9 +9,10 @@ with a row for every control byte tells where all numbers begin.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, islice
 from pathlib import Path
 from zlib import crc32
 
@@ -34,6 +35,9 @@ FILE_BLOCKS = 16
 REMEMBERED = 1_000_000
 """Pieces of text whose ids a worker keeps at hand."""
 
+PIECE = re.compile(rb" [^ \t-\r]{2,63}")
+"""Pieces that can be encoded side by side, if no white space beyond ASCII ends them."""
+
 MAGIC = b"TIDS"
 
 _CODES = np.arange(256, dtype=np.uint8)
@@ -69,8 +73,9 @@ def unpack(data: np.ndarray, at: int, count: int) -> tuple[np.ndarray, int]:
 class ByteBpe:
     """Encodes texts by a byte-level BPE tokenizer file; each distinct piece of text is encoded once.
 
-    Texts are cut before spaces that follow a visible character. The tokenizer
-    always ends a token there, and what follows doesn't depend on what stands before.
+    Texts are cut before spaces that follow a visible character, and before commas
+    and full stops that follow a letter of ASCII. The tokenizer always ends a token
+    there, and what follows doesn't depend on what stands before.
     """
 
     def __init__(self, rules: str):
@@ -78,6 +83,8 @@ class ByteBpe:
         split = kind["pre_tokenizer"] or {}
         if kind["normalizer"] or split.get("type") != "ByteLevel" or split["add_prefix_space"] or not split["use_regex"]:
             raise ValueError("not a byte-level tokenizer that keeps texts as they are")
+        if any(set(" ,.") & set(token["content"]) for token in kind["added_tokens"]):
+            raise ValueError("a special token holds a space, comma or full stop")
         self._tokenizer = Tokenizer.from_str(rules)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -91,7 +98,9 @@ class ByteBpe:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and how many each has. Null is empty."""
         data, bounds = text_bytes(texts)
-        starts = np.union1d(self._cuts(data), bounds[:-1][np.diff(bounds) > 0])
+        begins = self._cuts(data)
+        begins[bounds[:-1][np.diff(bounds) > 0]] = True
+        starts = np.flatnonzero(begins)
         offsets = np.append(starts, len(data)).astype(np.int64)
         pieces = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
         coded = pieces.dictionary_encode()
@@ -103,31 +112,33 @@ class ByteBpe:
 
     @staticmethod
     def _cuts(data: np.ndarray) -> np.ndarray:
-        """Places of spaces after a visible character; some after a character of two or three bytes are left out."""
-        at = np.flatnonzero(data == 32)
-        at = at[at > 2]
-        last = data[at - 1]
-        wide = data[at - 3]
+        """True where a piece begins; some places after a character of two or three bytes are left out."""
+        cuts = np.zeros(len(data), bool)
+        spaces = np.flatnonzero(data[3:] == 32) + 3
+        last, wide = data[spaces - 1], data[spaces - 3]
         # White space beyond ASCII begins with one of these four bytes.
-        return at[(last != 32) & ((last < 9) | (last > 13)) & (data[at - 2] != 0xC2) & ((wide < 0xE1) | (wide > 0xE3))]
+        cuts[spaces] = (last != 32) & ((last < 9) | (last > 13)) & (data[spaces - 2] != 0xC2) & ((wide < 0xE1) | (wide > 0xE3))
+        stops = np.flatnonzero((data[1:] == 44) | (data[1:] == 46)) + 1
+        cuts[stops] = ((data[stops - 1] | 32) >= 97) & ((data[stops - 1] | 32) <= 122)
+        return cuts
 
     def _lookup(self, pieces: list[bytes]) -> list[bytes]:
         known = self._known
         new = {piece: b"" for piece in pieces if piece not in known}
         joint, alone = [], []
         for piece in new:
-            sound = piece[0] == 32 and len(piece) > 3 and len(self._cuts(np.frombuffer(piece + b" ", np.uint8)[-4:])) == 1
-            (joint if sound and len(piece) <= 64 else alone).append(piece)
+            sound = PIECE.fullmatch(piece) and piece[-2] != 0xC2 and not 0xE1 <= piece[-3] <= 0xE3
+            (joint if sound else alone).append(piece)
         for i in range(0, len(joint), 20_000):
             part = joint[i : i + 20_000]
             ids = self._ids([b"".join(part)])[0]
-            ends = np.searchsorted(np.cumsum(self._sizes[ids]), np.cumsum([*map(len, part)])) + 1
-            for piece, start, end in zip(part, [0, *ends.tolist()], ends.tolist()):
-                new[piece] = ids[start:end].tobytes()
+            ends = 4 * np.searchsorted(np.cumsum(self._sizes[ids]), np.cumsum([*map(len, part)])) + 4
+            packed, ends = ids.tobytes(), ends.tolist()
+            new.update(zip(part, map(packed.__getitem__, map(slice, [0, *ends], ends))))
         new.update(zip(alone, (ids.tobytes() for ids in self._ids(alone))))
         found = [new[piece] if piece in new else known[piece] for piece in pieces]
         if len(known) + len(new) > REMEMBERED:
-            known.clear()
+            self._known = known = dict(islice(known.items(), REMEMBERED // 2, None))  # without the oldest
         known.update((piece, ids) for piece, ids in new.items() if len(piece) <= 64)
         return found
 
