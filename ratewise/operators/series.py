@@ -14,7 +14,7 @@ symbol and stay bounded by the length of the calendar. The summaries are joined
 back on (symbol, date), which is also the partitioning of the row-level data,
 so the large side is shuffled once per stage at most.
 
-Stages, as in the streak definition:
+The row-level stages, as in the streak definition:
 
 1. ``rise_flags``: ``increased`` is true when a rate is strictly above the
    previous row's rate; NULL when either is NULL.
@@ -27,6 +27,9 @@ Stages, as in the streak definition:
 4. ``streak_segments``: each group of more than one row is a streak, with its
    length (rows minus one) and percent gain from its lowest to highest rate.
 
+Streaks themselves need no flagged rows: ``streak_days`` takes one summary of each
+day from a single pass over the rates and puts the days of a series together.
+
 Optional ``by`` columns (such as a year) split series further: no flag or group
 crosses a change in those columns.
 """
@@ -198,24 +201,101 @@ def _flag_streaks(rises: DataFrame, keys: _Keys) -> DataFrame:
     )
 
 
-def _group_days(flags: DataFrame, keys: _Keys, with_rows: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Stage 3 on keyed rows: (deduplicated rows, per-day summary with ``streak_group_id``).
+def _group_days(flags: DataFrame, keys: _Keys) -> tuple[DataFrame, DataFrame]:
+    """Stage 3 on keyed rows: (deduplicated rows, ``streak_group_id`` of each day), both from one shuffle of the rows."""
+    s = _shared(flags.select(*keys.day, SYM, DATE, RATE, "streak_part", "start_increase"), keys).distinct()
+    continues = F.col("streak_part") & F.col("start_increase").eqNullSafe(False)
+    days = s.groupBy(*keys.day).agg(F.sum(F.when(continues, 0).otherwise(1)).alias("_c"))
+    days = days.withColumn("streak_group_id", F.sum("_c").over(keys.over_series()).cast("bigint"))
+    return s, days
+
+
+def _summarize_days(keyed: DataFrame, keys: _Keys) -> DataFrame:
+    """One row per (symbol, date) with what its streaks need, from one pass over the rows.
 
-    When the rows are wanted too they are shuffled once and shared by both
-    branches; otherwise only the summary is read and no extra shuffle is planned.
+    The rates of a day rise from one distinct value to the next; a repeated value
+    ends the run of rises after it, as does a NULL at the end of the day. So a day is a
+    row of blocks. The inner ones are settled here. Of the others only the length is
+    kept: the first may go on a run of the days before (``_head`` rates, ``_head_ends``
+    if a repeated value ends it), the last may run on into the next day (``_tail`` rates).
     """
-    s = flags.select(*keys.day, SYM, DATE, RATE, "streak_part", "start_increase")
-    s = (_shared(s, keys) if with_rows else s).distinct()
-    continues = F.col("streak_part") & F.col("start_increase").eqNullSafe(False)
-    days = s.groupBy(*keys.day, SYM, DATE).agg(
-        F.sum(F.when(continues, 0).otherwise(1)).alias("_c"),
-        F.count(F.lit(1)).alias("_rows"),
+    rates = _shared(keyed, keys).groupBy(*keys.day, RATE).agg((F.count(F.lit(1)) > 1).alias("_again"))
+    repeated = F.col("_again") & F.col(RATE).isNotNull()
+    before = Window.partitionBy(*keys.day).orderBy(F.col(RATE).asc_nulls_last()).rowsBetween(_UNB, -1)
+    rates = rates.withColumn("_block", F.coalesce(F.count_if(repeated).over(before), F.lit(0)))
+    blocks = rates.groupBy(*keys.day, "_block").agg(
+        F.count(RATE).alias("_n"),
+        F.bool_or(repeated).alias("_ends"),
+        F.bool_or(F.col(RATE).isNull()).alias("_null"),
         F.min(RATE).alias("_min"),
         F.max(RATE).alias("_max"),
-        F.max(F.col("streak_part").cast("int")).alias("_part"),
     )
-    days = days.withColumn("streak_group_id", F.sum("_c").over(keys.over_series()).cast("bigint"))
-    return s, days
+    head, n = F.col("_block") == 0, F.col("_n")
+    inner = ~head & F.col("_ends")
+    days = blocks.groupBy(*keys.day).agg(
+        F.sum("_n").alias("_rates"),
+        F.count_if("_ends").alias("_repeats"),
+        F.bool_or("_null").alias("_null"),
+        F.min("_min").alias("_min"),
+        F.max("_max").alias("_max"),
+        F.max(F.when(head, n)).alias("_head"),
+        F.bool_or(head & F.col("_ends")).alias("_head_ends"),
+        F.coalesce(F.max(F.when(~head & ~F.col("_ends"), n)), F.lit(0)).alias("_tail"),
+        F.coalesce(F.sum(F.when(inner & (n >= 3), n - 1)), F.lit(0)).alias("_inner_continued"),
+        F.count_if(inner & (n == 2)).alias("_inner_pairs"),
+    )
+    return days.withColumns({SYM: F.when(~F.col("_sn"), F.col("_s")), DATE: F.when(~F.col("_dn"), F.col("_d"))})
+
+
+def _join_days(days: DataFrame, keys: _Keys) -> DataFrame:
+    """Give each day of ``_summarize_days`` its ``streak_group_id`` and its number of distinct flagged rows (``_rows``).
+
+    Days are put together along their series: a run of rises at the end of a day
+    goes on in the next one if its lowest rate is above the last rate before it.
+    """
+    series = keys.over_series()
+    last = F.when(~F.col("_null"), F.col("_max"))
+    days = days.withColumn("_rose", F.col("_min") > F.lag(last).over(series))
+    rose, null, head_ends = E.is_true(F.col("_rose")), F.col("_null"), F.col("_head_ends")
+    # Rises in the first block: its first rate is one only if it is above the day before.
+    days = days.withColumn("_first", F.greatest(F.col("_head") - F.when(rose, 0).otherwise(1), F.lit(0)))
+    days = days.withColumns(
+        {
+            "_broken": ~rose | null | (F.col("_repeats") > 0),
+            "_begin": F.when(rose, F.col("_head")).otherwise(0),
+            "_end": F.when(null, 0).when(head_ends, F.col("_tail")).otherwise(F.col("_first")),
+        }
+    )
+    # Rises right before each day, then right after it: sums since the nearest day that is not all rises.
+    for name, edge, order in (("_run_in", "_end", series), ("_run_on", "_begin", keys.over_series(True))):
+        so_far = order.rowsBetween(_UNB, _CUR)
+        days = days.withColumn("_sum", F.sum("_rates").over(so_far))
+        offset = F.last(F.when(F.col("_broken"), F.col(edge) - F.col("_sum")), ignorenulls=True).over(so_far)
+        days = days.withColumn("_run", F.col("_sum") + F.coalesce(offset, F.lit(0)))
+        days = days.withColumn(name, F.coalesce(F.lag("_run").over(order), F.lit(0)))
+    days = days.withColumns(
+        {"_run_in": F.when(rose, F.col("_run_in")).otherwise(0), "_run_on": F.when(null, 0).otherwise(F.col("_run_on"))}
+    )
+    first, tail = F.col("_first"), F.col("_tail")
+    first_run = first + F.col("_run_in") + F.when(head_ends, 0).otherwise(F.col("_run_on"))
+    begun_here = F.when(F.col("_run_in") > 0, 0).otherwise(1)
+    first_streak = (first > 0) & (first_run >= 3)
+    last_streak = (tail > 0) & (tail + F.col("_run_on") >= 3)
+    # Rows that continue a streak, and repeated rates whose two rows end up with equal flags.
+    continued = (
+        F.col("_inner_continued")
+        + F.when(first_streak, first - begun_here).otherwise(0)
+        + F.when(last_streak, tail - 1).otherwise(0)
+    )
+    merged = (
+        F.col("_inner_pairs")
+        + F.when(head_ends & (first_run == 2), 1).otherwise(0)
+        + F.when(head_ends & (F.col("_head") == 1) & F.col("_rose").eqNullSafe(False), 1).otherwise(0)
+    )
+    rows = F.col("_rates") + F.col("_repeats") + null.cast("int") - merged
+    part = first_streak | last_streak | (F.col("_inner_continued") > 0)
+    days = days.withColumns({"_rows": rows, "_c": rows - continued, "_part": part.cast("int")})
+    return days.withColumn("streak_group_id", F.sum("_c").over(series).cast("bigint"))
 
 
 def _keyed_rates(rates: DataFrame, keys: _Keys) -> DataFrame:
@@ -247,8 +327,7 @@ def streak_flags(rates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def streak_groups(rates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Streak flags, deduplicated again, with the ``streak_group_id`` of every row."""
     keys = _Keys(by)
-    rows, days = _group_days(_flag_streaks(_flag_rises(_keyed_rates(rates, keys), keys), keys), keys,
-                             with_rows=True)
+    rows, days = _group_days(_flag_streaks(_flag_rises(_keyed_rates(rates, keys), keys), keys), keys)
     out = rows.join(days.select(*keys.day, "streak_group_id"), keys.day)
     return _drop_internal(out, keys).select(*keys.by, SYM, DATE, RATE, "streak_part", "start_increase",
                                             "streak_group_id")
@@ -261,7 +340,7 @@ def streak_days(rates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     summary alone, also over a date prefix.
     """
     keys = _Keys(by)
-    _, days = _group_days(_flag_streaks(_flag_rises(_keyed_rates(rates, keys), keys), keys), keys)
+    days = _join_days(_summarize_days(_keyed_rates(rates, keys), keys), keys)
     return days.select(*keys.series, SYM, DATE, "streak_group_id", "_rows", "_min", "_max", "_part")
 
 
