@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions import expressions as E
 from ratewise.operators import ranking, series
+from ratewise.operators.ranking import Rank
 from ratewise.session import materialize
 
 SYM = series.SYM
@@ -22,6 +23,16 @@ MOMENTUM_COLUMNS = [
     "avg_cons_perc_change_rank",
 ]
 
+MOMENTUM_RANKS = {
+    "avg_cons_pos_days_rank": Rank("avg_cons_pos_days"),
+    "avg_cons_perc_change_rank": Rank("avg_cons_perc_change"),
+}
+
+DAILY_RANKS = {
+    "avg_cons_perc_change_rank": Rank("avg_cons_perc_change"),
+    "avg_cons_perc_change_rank_yesterday": Rank("prior_perc_change"),
+}
+
 
 def as_of_column(as_of: _dt.date | str | Column | None) -> Column:
     """A cutoff date as a column; ``None`` means the session's current date."""
@@ -56,80 +67,64 @@ def _means(segments: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def momentum_metrics(segments: DataFrame) -> DataFrame:
-    """Per currency with a streak: both means, each with its descending rank over all currencies."""
-    means = _means(segments, [SYM]).select(SYM, "avg_cons_pos_days", "avg_cons_perc_change")
-    ranked = ranking.rank_many_desc(
-        means,
-        {"avg_cons_pos_days_rank": "avg_cons_pos_days", "avg_cons_perc_change_rank": "avg_cons_perc_change"},
-    )
-    return ranked.select(*MOMENTUM_COLUMNS)
+def momentum_means(segments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per currency with a streak (and group of ``by``): mean streak length and mean streak gain."""
+    return _means(segments, [*by, SYM]).select(*by, SYM, "avg_cons_pos_days", "avg_cons_perc_change")
 
 
-def momentum_metrics_within(segments: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Momentum metrics ranked separately within each group of ``by`` (such as a year)."""
-    means = _means(segments, [*by, SYM])
-    ranked = ranking.rank_many_desc(
-        means,
-        {"avg_cons_pos_days_rank": "avg_cons_pos_days", "avg_cons_perc_change_rank": "avg_cons_perc_change"},
-        by,
-    )
-    return ranked.select(*by, *MOMENTUM_COLUMNS)
+def momentum_metrics(segments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Both means with their descending ranks over all currencies, or within each group of ``by`` (such as a year)."""
+    return ranking.add_ranks(momentum_means(segments, by), MOMENTUM_RANKS, by).select(*by, *MOMENTUM_COLUMNS)
 
 
-def gain_today_and_prior(days: DataFrame, as_of=None
-                         ) -> DataFrame:
-    """Mean streak gain over all rows and over the rows dated before ``as_of``, both ranked.
+def gains_today_and_prior(days: DataFrame, as_of=None) -> DataFrame:
+    """Mean streak gain over all rows and over the rows dated before ``as_of``.
 
     ``days`` is the per-day streak summary over all rows, so the prior side
     keeps the flags and group ids computed with every row in view; only the
     rows dated before the cutoff are measured. Groups left with one row drop.
-    Currencies with a streak today are kept; a missing prior gain is NULL and
-    ranks first.
+    Currencies with a streak today are kept; a missing prior gain is NULL.
+    ``days`` is read twice.
     """
     cutoff = as_of_column(as_of)
     today = _means(series.segments_from_days(days), ["_sn", "_s", SYM])
     prior = _means(series.segments_from_days(days, before=cutoff), ["_sn", "_s", SYM])
     prior = prior.where(~F.col("_sn")).select("_sn", "_s", F.col("avg_cons_perc_change").alias("prior_perc_change"))
-    paired = today.join(prior, ["_sn", "_s"], "left").select(SYM, "avg_cons_perc_change", "prior_perc_change")
-    ranked = ranking.rank_many_desc(
-        paired,
-        {
-            "avg_cons_perc_change_rank": "avg_cons_perc_change",
-            "avg_cons_perc_change_rank_yesterday": "prior_perc_change",
-        },
-    )
-    return ranked.select(
-        SYM,
-        "avg_cons_perc_change",
-        "prior_perc_change",
-        "avg_cons_perc_change_rank",
-        "avg_cons_perc_change_rank_yesterday",
-    )
+    return today.join(prior, ["_sn", "_s"], "left").select(SYM, "avg_cons_perc_change", "prior_perc_change")
+
 
+def gain_today_and_prior(days: DataFrame, as_of=None) -> DataFrame:
+    """``gains_today_and_prior`` with both gains ranked; a missing prior gain ranks first."""
+    ranked = ranking.add_ranks(gains_today_and_prior(days, as_of), DAILY_RANKS)
+    return ranked.select(SYM, "avg_cons_perc_change", "prior_perc_change", *DAILY_RANKS)
 
-def _count_below(x: Column, points) -> Column:
-    """Number of ``points`` strictly below ``x``.
 
-    One array filter rather than a tree of comparisons, so the generated code
-    stays small however many cutoff dates are requested.
+def _cutoffs_up_to(dates: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """For each date of ``dates`` and ``cutoffs``: ``_at``, the number of cutoffs up to it, and ``_all`` of them.
+
+    ``_cutoff`` is 1 on the cutoffs. One row for each calendar date, so one task can hold them.
     """
-    return F.size(F.filter(F.array(*[F.lit(p) for p in points]), lambda p: p < x))
+    marks = dates.select("rate_date", F.lit(0).alias("_cutoff")).unionByName(
+        cutoffs.select(F.col("as_of").alias("rate_date"), F.lit(1).alias("_cutoff")))
+    marks = marks.where(F.col("rate_date").isNotNull()).groupBy("rate_date").agg(F.max("_cutoff").alias("_cutoff"))
+    whole = Window.orderBy("rate_date")
+    return marks.select(
+        "rate_date", "_cutoff", F.sum("_cutoff").over(whole).cast("int").alias("_at"),
+        F.sum("_cutoff").over(whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).cast("int").alias("_all"))
 
 
-def prior_gains_at(days: DataFrame, cutoffs: Sequence[_dt.date]) -> DataFrame:
-    """Prior mean streak gain per currency at many cutoff dates in one pass.
+def prior_gains_at(days: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """Prior mean streak gain per currency at each date ``as_of`` of ``cutoffs``, in one sweep over the days.
 
     The prior side at a cutoff measures each streak over its rows dated before
     it. As the cutoff moves forward a streak's visible part only grows, one
     day at a time, so each (currency, day) row of the summary yields the change
     it brings to the currency's totals (sum of gains, streak count, count of
     known gains). Running totals per currency, in date order, give the state
-    after each day; a day's state holds for the cutoffs after it up to its
-    next day, found by binary search in the sorted cutoffs and exploded. No
-    row is paired with cutoffs it does not serve.
+    after each day; it holds for the cutoffs after that day up to the next one.
+    These have consecutive numbers, so no row is paired with cutoffs it does not
+    serve. ``days`` is read twice.
     """
-    points = sorted(set(cutoffs))
     d = days.where(F.col("rate_date").isNotNull() & ~F.col("_sn"))
     wg = Window.partitionBy("_sn", "_s", "streak_group_id").orderBy("rate_date")
     run = wg.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -157,24 +152,20 @@ def prior_gains_at(days: DataFrame, cutoffs: Sequence[_dt.date]) -> DataFrame:
             "_dknown": F.col("_known") - F.coalesce(F.lag("_known").over(wg), F.lit(0)),
         }
     )
+    steps = materialize(_cutoffs_up_to(days, cutoffs))
+    d = d.join(F.broadcast(steps.select("rate_date", "_at", "_all")), "rate_date")
     ws = Window.partitionBy("_sn", "_s").orderBy("rate_date")
     acc = ws.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = d.select(
-        "_sn", "_s", SYM, "rate_date",
+        "_sn", "_s", SYM, "_at",
         F.sum("_dp").over(acc).alias("_sp"),
         F.sum("_dk").over(acc).alias("_sk"),
         F.sum("_dknown").over(acc).alias("_sknown"),
-        F.lead("rate_date").over(ws).alias("_next"),
-    )
-    lo = _count_below(F.date_add("rate_date", 1), points)
-    hi = F.when(F.col("_next").isNull(), F.lit(len(points))).otherwise(_count_below(F.date_add("_next", 1), points))
-    d = d.withColumns({"_lo": lo, "_hi": hi}).where(F.col("_hi") > F.col("_lo"))
-    dates = F.array(*[F.lit(p) for p in points])
-    d = d.select(
-        "_sn", "_s", SYM, "_sp", "_sk", "_sknown",
-        F.explode(F.slice(dates, F.col("_lo") + 1, F.col("_hi") - F.col("_lo"))).alias("as_of"),
-    )
-    prior = F.when((F.col("_sk") > 0) & (F.col("_sknown") > 0), mean_from(F.col("_sp"), F.col("_sk")))
+        F.coalesce(F.lead("_at").over(ws), "_all").alias("_until"),
+    ).where(F.col("_until") > F.col("_at"))
+    d = d.withColumn("_at", F.explode(F.sequence(F.col("_at") + 1, F.col("_until"))))
+    d = d.join(F.broadcast(steps.where("_cutoff = 1").select("_at", F.col("rate_date").alias("as_of"))), "_at")
+    prior = F.when((F.col("_sk") > 0) & (F.col("_sknown") > 0), E.mean_rounded(F.col("_sp"), F.col("_sk"), 4))
     return d.select("as_of", "_sn", "_s", SYM, prior.alias("prior_perc_change")).where(
         F.col("prior_perc_change").isNotNull() | (F.col("_sk") > 0)
     )
@@ -184,35 +175,26 @@ def mean_from(total: Column, n: Column) -> Column:
     return E.mean_rounded(total, n, 4)
 
 
-def daily_rank_many(days: DataFrame, cutoffs: Sequence[_dt.date], k: int = 10) -> DataFrame:
-    """The daily top ``k`` at every cutoff date at once, each row with its rank as of that cutoff.
+def daily_rank_many(days: DataFrame, cutoffs: DataFrame, k: int = 10) -> DataFrame:
+    """The daily top ``k`` at every date ``as_of`` of ``cutoffs``, each row with its rank as of that date.
 
     Today's gains do not depend on the cutoff, so the top ``k`` currencies are
-    the same for every date; only their rank before the cutoff changes. That
-    rank is taken over all currencies with a streak: a missing prior gain
-    ranks first, so a known one ranks after all missing ones and after the
-    larger known ones of that cutoff.
-
-    ``days`` feeds two jobs (today's ranking, which is sized and checkpointed
-    first, and the prior gains), so it is checkpointed once here rather than
-    recomputed from the raw rows by each.
+    the same for every date; only their rank before it changes. That rank is
+    taken over all currencies with a streak: a missing prior gain ranks first,
+    so a known one ranks after all missing ones and after the larger known ones
+    of that cutoff, which are counted for the top currencies alone.
     """
-    days = materialize(days)
-    today = _means(series.segments_from_days(days), ["_sn", "_s", SYM]).select(
-        "_sn", "_s", SYM, "avg_cons_perc_change"
-    )
-    today = ranking.rank_many_desc(today, {"avg_cons_perc_change_rank": "avg_cons_perc_change"})
-    n_today = today.agg(F.count(F.lit(1))).scalar()
+    days, cutoffs = materialize(days), cutoffs.select("as_of").distinct()
+    today = materialize(_means(series.segments_from_days(days), ["_sn", "_s", SYM]).select("_sn", "_s", SYM, "avg_cons_perc_change"))
+    rank = {"avg_cons_perc_change_rank": DAILY_RANKS["avg_cons_perc_change_rank"]}
+    top = ranking.leaderboards(today, rank, k, [*today.columns, *rank])
     prior = materialize(prior_gains_at(days, cutoffs).where(F.col("prior_perc_change").isNotNull()))
-    # Currencies without a prior gain rank before all others.
-    known = prior.groupBy("as_of").agg(F.count(F.lit(1)).alias("_known"))
-    prior = ranking.rank_desc(prior, "prior_perc_change", "_r", ["as_of"]).join(known, "as_of")
-    prior = prior.withColumn("_r", F.col("_r") + n_today - F.col("_known"))
-    top = ranking.top_k(today, "avg_cons_perc_change_rank", k)
-    dates = F.array(*[F.lit(p) for p in sorted(set(cutoffs))])
-    grid = top.select("_sn", "_s", SYM, "avg_cons_perc_change", "avg_cons_perc_change_rank",
-                      F.explode(dates).alias("as_of"))
-    out = grid.join(prior.select("as_of", "_sn", "_s", "_r"), ["as_of", "_sn", "_s"], "left")
+    own = prior.join(F.broadcast(top.select("_sn", "_s")), ["_sn", "_s"]).select("as_of", "_sn", "_s", F.col("prior_perc_change").alias("_own"))
+    # At most k rows for each date. Every known gain of a date meets them, so the count tells how many are missing.
+    larger = F.count_if(F.col("prior_perc_change") > F.col("_own"))
+    ranks = prior.select("as_of", "prior_perc_change").join(F.broadcast(own), "as_of").groupBy("as_of", "_sn", "_s").agg(
+        (larger + F.lit(today.count()) - F.count(F.lit(1)) + 1).alias("_r"))
+    out = cutoffs.crossJoin(F.broadcast(top)).join(ranks, ["as_of", "_sn", "_s"], "left")  # k lines for each date
     return out.select(
         "as_of",
         SYM,
@@ -222,28 +204,23 @@ def daily_rank_many(days: DataFrame, cutoffs: Sequence[_dt.date], k: int = 10) -
     )
 
 
-def rank_stability(days: DataFrame, cutoffs: Sequence[_dt.date]) -> DataFrame:
-    """Per currency: on how many cutoff dates its prior-gain rank equalled the rank one day earlier.
+def rank_stability(days: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """Per currency: on how many dates ``as_of`` of ``cutoffs`` its prior-gain rank equalled the rank one day earlier.
 
-    The rank at a date is taken over the currencies with a known mean streak
-    gain from the data dated before it, descending with gaps after ties. Both
-    the cutoff dates and the days before them are served by one pass of
-    ``prior_gains_at``.
+    The rank at a date is the one that the daily ranking shows for the day before: over
+    the currencies with a known mean streak gain from the rows dated before it, where
+    streaks are those of the whole series, descending with gaps after ties. Both the
+    dates and the days before them are served by one pass of ``prior_gains_at``.
     ``days_compared`` counts the dates ranked on both days.
     """
-    points = sorted(set(cutoffs))
-    before = sorted({d - _dt.timedelta(days=1) for d in points})
-    gains = prior_gains_at(days, sorted(set(points) | set(before))).where(F.col("prior_perc_change").isNotNull())
-    # Read twice below (each date and the day before it); one row per currency and date.
-    gains = materialize(gains)
-    ranked = ranking.rank_desc(gains, "prior_perc_change", "_r", ["as_of"])
-    today = ranked.where(F.col("as_of").isin(points)).select("as_of", "_sn", "_s", SYM, "_r")
-    prev = ranked.where(F.col("as_of").isin(before)).select(
-        F.date_add("as_of", 1).alias("as_of"), "_sn", "_s", F.col("_r").alias("_rp")
-    )
-    pairs = today.join(prev, ["as_of", "_sn", "_s"])
-    per = pairs.groupBy("_sn", "_s", SYM).agg(
+    days, cutoffs = materialize(days), cutoffs.select("as_of").distinct()
+    both = cutoffs.unionByName(cutoffs.select(F.date_sub("as_of", 1).alias("as_of"))).distinct()
+    gains = prior_gains_at(days, both).where(F.col("prior_perc_change").isNotNull())
+    ranked = materialize(ranking.add_ranks(gains, {"_r": Rank("prior_perc_change")}, ["as_of"]).select("as_of", "_sn", "_s", SYM, "_r"))
+    today = ranked.join(F.broadcast(cutoffs), "as_of")
+    before = ranked.select(F.date_add("as_of", 1).alias("as_of"), "_sn", "_s", F.col("_r").alias("_rp"))
+    per = today.join(before, ["as_of", "_sn", "_s"]).groupBy("_sn", "_s", SYM).agg(
         F.count(F.lit(1)).cast("bigint").alias("days_compared"),
-        F.sum(F.when(F.col("_r") == F.col("_rp"), 1).otherwise(0)).cast("bigint").alias("days_same_rank"),
+        F.count_if(F.col("_r") == F.col("_rp")).cast("bigint").alias("days_same_rank"),
     )
     return per.select(SYM, "days_compared", "days_same_rank")

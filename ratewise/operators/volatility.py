@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions import expressions as E
 from ratewise.operators import ranking
+from ratewise.operators.ranking import Rank
 
 SYM = "currency_symbol"
 THRESHOLD = 10
@@ -23,6 +24,12 @@ VOLATILITY_COLUMNS = [
     "high_months_rank",
 ]
 
+VOLATILITY_RANKS = {
+    "max_variance_rank": Rank("max_monthly_variance"),
+    "high_months_rank": Rank("high_variance_months", among="_months", nulls_first=False),
+}
+"""Months are ranked among the currencies with a high month, the NULL symbol included."""
+
 
 def _threshold(t) -> Decimal:
     return Decimal(str(t))
@@ -54,57 +61,30 @@ def high_range_months(monthly: DataFrame, threshold=THRESHOLD) -> DataFrame:
     return monthly.where(F.col("pct_variance") > F.lit(_threshold(threshold)))
 
 
-def _peaks(monthly: DataFrame, threshold, group: Sequence[str]) -> DataFrame:
+def volatility_peaks(monthly: DataFrame, threshold=THRESHOLD, by: Sequence[str] = ()) -> DataFrame:
+    """Per currency (and group of ``by``): peak monthly range and number of high months, NULL if none.
+
+    ``_months`` holds the same number for ranking. Over all dates the NULL symbol
+    shows no number, though its months count there; in groups it is an ordinary key.
+    """
     high = F.col("pct_variance") > F.lit(_threshold(threshold))
-    per = monthly.groupBy(*group).agg(
-        F.max("pct_variance").alias("max_monthly_variance"),
-        F.count_if(high).alias("_high"),
-    )
-    return per.withColumn(
-        "high_variance_months", F.when(F.col("_high") > 0, F.col("_high")).cast("bigint")
-    )
+    per = monthly.groupBy(*by, SYM).agg(F.max("pct_variance").alias("max_monthly_variance"), F.count_if(high).alias("_high"))
+    shown = F.col("_high") > 0 if by else (F.col("_high") > 0) & F.col(SYM).isNotNull()
+    months = F.col("_high").cast("bigint")
+    return per.select(*by, SYM, "max_monthly_variance", F.when(shown, months).alias("high_variance_months"),
+                      F.when(F.col("_high") > 0, months).alias("_months"))
 
 
 def volatility_metrics(monthly: DataFrame, threshold=THRESHOLD) -> DataFrame:
-    """Per currency: peak monthly range and number of high months, each ranked over currencies.
-
-    A currency without a high month shows NULL for both count and its rank.
-    The count rank is taken among currencies with a high month only. The NULL
-    symbol's count takes part in ranking the others but is shown as NULL.
-    """
-    per = _peaks(monthly, threshold, [SYM])
-    per = ranking.rank_many_desc(
-        per.select(SYM, "max_monthly_variance", "high_variance_months"),
-        {"max_variance_rank": "max_monthly_variance"},
-    )
-    have = per.where(F.col("high_variance_months").isNotNull())
-    none = per.where(F.col("high_variance_months").isNull()).withColumn("high_months_rank", F.lit(None).cast("bigint"))
-    have = ranking.rank_many_desc(have, {"high_months_rank": "high_variance_months"})
-    out = have.unionByName(none)
-    null_sym = F.col(SYM).isNull()
-    return out.select(
-        SYM,
-        "max_monthly_variance",
-        "max_variance_rank",
-        F.when(null_sym, F.lit(None)).otherwise(F.col("high_variance_months")).cast("bigint").alias(
-            "high_variance_months"),
-        F.when(null_sym, F.lit(None)).otherwise(F.col("high_months_rank")).cast("bigint").alias("high_months_rank"),
-    )
+    """``volatility_peaks`` ranked over currencies; one without a high month has no rank by months."""
+    return ranking.add_ranks(volatility_peaks(monthly, threshold), VOLATILITY_RANKS).select(*VOLATILITY_COLUMNS)
 
 
 def yearly_volatility_ranks(monthly: DataFrame, threshold=THRESHOLD) -> DataFrame:
     """Volatility metrics and ranks within each calendar year; the NULL symbol is an ordinary key."""
-    m = monthly.where(F.col("rate_month").isNotNull()).withColumn(
-        "rate_year", F.substring("rate_month", 1, 4).cast("int")
-    )
-    per = _peaks(m, threshold, ["rate_year", SYM])
-    per = ranking.rank_many_desc(per, {"max_variance_rank": "max_monthly_variance"}, ["rate_year"])
-    w = Window.partitionBy("rate_year").orderBy(F.col("_has").desc(), F.col("high_variance_months").desc_nulls_first())
-    per = per.withColumn("_has", F.col("high_variance_months").isNotNull())
-    per = per.withColumn(
-        "high_months_rank", F.when(F.col("_has"), F.rank().over(w)).cast("bigint")
-    )
-    return per.select("rate_year", *VOLATILITY_COLUMNS)
+    m = monthly.where(F.col("rate_month").isNotNull()).withColumn("rate_year", F.substring("rate_month", 1, 4).cast("int"))
+    ranked = ranking.add_ranks(volatility_peaks(m, threshold, ["rate_year"]), VOLATILITY_RANKS, ["rate_year"])
+    return ranked.select("rate_year", *VOLATILITY_COLUMNS)
 
 
 def peak_range_month(monthly: DataFrame) -> DataFrame:

@@ -259,22 +259,22 @@ def daily_rank_backfill(spark: SparkSession, rates: DataFrame, report_days: Data
                         ) -> DataFrame:
     """The daily ranking for every distinct requested date, kept side by side under ``as_of``.
 
-    All dates are computed in one plan (see ``daily_rank_many``) and written
+    All dates are computed in one sweep (see ``daily_rank_many``) and written
     as one partition per date. Dates whose partition already exists are
     skipped, so a rerun after a stop only computes what is missing.
     """
     from ratewise.operators import momentum, series
 
     path = table_path(warehouse, "daily_rank_backfill")
-    wanted = sorted({r.as_of for r in report_days.select("as_of").distinct().collect()})
-    done = set()
+    wanted = report_days.select("as_of").distinct()
+    missing = wanted
     if loads.path_exists(spark, path):
-        done = {r.as_of for r in spark.read.parquet(path).select("as_of").distinct().collect()}
-    missing = [d for d in wanted if d not in done]
-    if missing:
+        done = spark.read.parquet(path).select(F.col("as_of").cast("date").alias("as_of")).distinct()
+        missing = wanted.join(done, "as_of", "left_anti")
+    if not missing.isEmpty():
         result = momentum.daily_rank_many(series.streak_days(rates), missing)
         result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(path)
-    out = spark.read.parquet(path).where(F.col("as_of").isin(wanted))
+    out = spark.read.parquet(path).join(F.broadcast(wanted), "as_of", "left_semi")
     return out.select(
         F.col("as_of").cast("date"),
         "currency_symbol",

@@ -25,10 +25,8 @@ def momentum_metrics(rates: DataFrame) -> DataFrame:
 
 def momentum_report(rates: DataFrame, k: int = 5) -> DataFrame:
     """Top ``k`` by mean streak length, then top ``k`` by mean streak gain, with both ranks on every row."""
-    metrics = momentum_metrics(rates)
-    return ranking.stack_leaderboards(
-        metrics, ["avg_cons_pos_days_rank", "avg_cons_perc_change_rank"], k, columns=MOMENTUM_COLUMNS
-    )
+    means = momentum.momentum_means(series.streak_segments(rates))
+    return ranking.leaderboards(means, momentum.MOMENTUM_RANKS, k, MOMENTUM_COLUMNS)
 
 
 def momentum_report_as_of(rates: DataFrame, as_of, k: int = 5) -> DataFrame:
@@ -48,10 +46,7 @@ def volatility_report(rates: DataFrame, threshold=THRESHOLD, k: int = 5) -> Data
 
 def volatility_report_from_monthly(monthly: DataFrame, threshold=THRESHOLD, k: int = 5) -> DataFrame:
     """The volatility report from a table of monthly ranges (``currency_symbol, rate_month, pct_variance``)."""
-    metrics = volatility.volatility_metrics(monthly, threshold)
-    return ranking.stack_leaderboards(
-        metrics, ["max_variance_rank", "high_months_rank"], k, columns=VOLATILITY_COLUMNS
-    )
+    return ranking.leaderboards(volatility.volatility_peaks(monthly, threshold), volatility.VOLATILITY_RANKS, k, VOLATILITY_COLUMNS)
 
 
 def volatility_report_as_of(rates: DataFrame, as_of, threshold=THRESHOLD, k: int = 5) -> DataFrame:
@@ -61,20 +56,18 @@ def volatility_report_as_of(rates: DataFrame, as_of, threshold=THRESHOLD, k: int
 
 def gain_today_and_prior(rates: DataFrame, as_of=None) -> DataFrame:
     """Mean streak gain today and before ``as_of`` per currency with a streak, both ranked."""
-    return momentum.gain_today_and_prior(series.streak_days(rates), as_of)
+    return momentum.gain_today_and_prior(materialize(series.streak_days(rates)), as_of)
 
 
 def daily_rank_report(rates: DataFrame, as_of=None, k: int = 10) -> DataFrame:
     """Today's top ``k`` currencies by mean streak gain, each with its rank as of the previous day."""
-    return daily_rank_from_days(series.streak_days(rates), as_of, k)
+    return daily_rank_from_days(materialize(series.streak_days(rates)), as_of, k)
 
 
 def daily_rank_from_days(days: DataFrame, as_of=None, k: int = 10) -> DataFrame:
     """The daily ranking from a per-day streak summary (see ``series.streak_days``)."""
-    paired = momentum.gain_today_and_prior(days, as_of)
-    return ranking.top_k(paired, "avg_cons_perc_change_rank", k).select(*DAILY_COLUMNS).orderBy(
-        F.col("avg_cons_perc_change_rank").asc_nulls_last(), F.col("currency_symbol").asc_nulls_last()
-    )
+    gains = momentum.gains_today_and_prior(days, as_of)
+    return ranking.leaderboards(gains, momentum.DAILY_RANKS, k, DAILY_COLUMNS, lists=["avg_cons_perc_change_rank"])
 
 
 def all_reports(rates: DataFrame, as_of=None) -> DataFrame:
@@ -83,14 +76,15 @@ def all_reports(rates: DataFrame, as_of=None) -> DataFrame:
     ``report`` and ``line_no`` tell where a line stands; columns that a report lacks are NULL.
     """
     days = materialize(series.streak_days(rates))
+    means = momentum.momentum_means(series.segments_from_days(days))
+    peaks = volatility.volatility_peaks(volatility.monthly_ranges(rates))
+    gains = momentum.gains_today_and_prior(days, as_of)
     lists = {
-        "momentum": (momentum.momentum_metrics(series.segments_from_days(days)),
-                     ["avg_cons_pos_days_rank", "avg_cons_perc_change_rank"], 5, MOMENTUM_COLUMNS),
-        "volatility": (volatility_metrics(rates), ["max_variance_rank", "high_months_rank"], 5, VOLATILITY_COLUMNS),
-        "daily_rank": (momentum.gain_today_and_prior(days, as_of), ["avg_cons_perc_change_rank"], 10, DAILY_COLUMNS),
+        "momentum": (means, momentum.MOMENTUM_RANKS, 5, MOMENTUM_COLUMNS, None),
+        "volatility": (peaks, volatility.VOLATILITY_RANKS, 5, VOLATILITY_COLUMNS, None),
+        "daily_rank": (gains, momentum.DAILY_RANKS, 10, DAILY_COLUMNS, ["avg_cons_perc_change_rank"]),
     }
-    parts = [ranking.stack_leaderboards(metrics, ranks, k, columns=columns, number="line_no").withColumn("report", F.lit(name))
-             for name, (metrics, ranks, k, columns) in lists.items()]
+    parts = [ranking.leaderboards(*report, number="line_no").withColumn("report", F.lit(name)) for name, report in lists.items()]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part, allowMissingColumns=True)
@@ -147,7 +141,7 @@ def yearly_momentum_ranks(rates: DataFrame) -> DataFrame:
     """Momentum metrics ranked within each calendar year, with streaks cut at year ends."""
     dated = rates.where(F.col("rate_date").isNotNull()).withColumn("rate_year", F.year("rate_date"))
     seg = series.streak_segments(dated, by=["rate_year"])
-    return momentum.momentum_metrics_within(seg, ["rate_year"])
+    return momentum.momentum_metrics(seg, ["rate_year"])
 
 
 def longest_streak_per_symbol(rates: DataFrame) -> DataFrame:
@@ -212,13 +206,8 @@ def streak_calendar_heatmap(rates: DataFrame) -> DataFrame:
 
 
 def rank_stability(rates: DataFrame, report_days: DataFrame) -> DataFrame:
-    """Per currency, on how many requested report days its streak-gain rank stayed as it was the day before.
-
-    The requested dates form a small table and are read to the driver as a
-    sorted list; the rankings themselves are computed as one distributed plan.
-    """
-    cutoffs = sorted({r.as_of for r in report_days.select("as_of").distinct().collect()})
-    return momentum.rank_stability(series.streak_days(rates), cutoffs)
+    """Per currency, on how many requested report days its streak-gain rank stayed as it was the day before."""
+    return momentum.rank_stability(series.streak_days(rates), report_days)
 
 
 def current_streaks(rates: DataFrame, as_of) -> DataFrame:
