@@ -57,9 +57,14 @@ def checked_rate_date(text: Column) -> Column:
 
 
 def time_of_day(text: Column) -> Column:
-    """Time of day carried after the date, as text; ``00:00:00`` when there is none."""
-    rest = F.trim(F.substring(F.trim(text), 12, 64))
-    return F.when(text.isNull(), F.lit(None).cast("string")).when(rest == "", F.lit("00:00:00")).otherwise(rest)
+    """Time of day carried after the date, midnight when there is none.
+
+    Equal times give equal texts, and texts sort by time: ``10:00``, ``10:00:00``
+    and ``10:00:00.0`` are one. NULL stays NULL.
+    """
+    time = F.trim(F.substring(F.trim(text), 12, 64))
+    time = F.when(time == "", F.lit("00:00:00")).when(F.length(time) == 5, F.concat(time, F.lit(":00"))).otherwise(time)
+    return F.rpad(F.when(time.contains("."), time).otherwise(F.concat(time, F.lit("."))), 30, "0")
 
 
 def rate_is_valid(x: Column) -> Column:

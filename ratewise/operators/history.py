@@ -32,15 +32,9 @@ def quoted_days(raw: DataFrame) -> DataFrame:
     Spelling variants of a symbol count as one currency. Rows without a symbol,
     a date or a positive rate are left out; invalid dates and rates stop the job.
     """
-    time = E.time_of_day(F.col("date"))
-    time = F.when(F.length(time) == 5, F.concat(time, F.lit(":00"))).otherwise(time)
-    # Equal times get equal texts: 10:00, 10:00:00 and 10:00:00.0.
-    time = F.rpad(F.when(time.contains("."), time).otherwise(F.concat(time, F.lit("."))), 30, "0")
-    keyed = raw.withColumn("currency", F.struct(clean_symbol(F.col("currency")).alias("name"), time.alias("time")))
-    typed = model.exchange_rates(keyed).select(
-        F.col("currency_symbol.name").alias(SYM), "rate_date", "exchange_rate", F.col("currency_symbol.time").alias("_time"))
+    typed = model.timed_rates(raw).withColumn(SYM, clean_symbol(F.col(SYM)))
     typed = typed.where((F.col(SYM) != "") & F.col("rate_date").isNotNull() & (F.col("exchange_rate") > 0))
-    last = F.max(F.struct("_time", (-F.col("exchange_rate")).alias("_negative")))
+    last = F.max(F.struct("time", (-F.col("exchange_rate")).alias("_negative")))
     days = typed.groupBy(SYM, "rate_date").agg(last.alias("_last"))
     return days.select(SYM, "rate_date", (-F.col("_last._negative")).cast(E.RATE_TYPE).alias("exchange_rate"))
 

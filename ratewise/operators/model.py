@@ -31,32 +31,29 @@ def exchange_rates(raw: DataFrame, rate_type: str = E.RATE_TYPE) -> DataFrame:
     The symbol is not trimmed or case-folded. The date is the calendar date the
     text begins with; any time of day is dropped. A date text that is not a real
     date, or a rate that is NaN, infinite or at least 1e10 in magnitude, fails
-    the job. The row's validity is computed once and guards both typed columns.
+    the job. The check is a filter, so it also runs where neither column is read.
     """
     d, x = F.col("date"), F.col("exchange_rate")
-    checked = raw.select(
-        F.col("currency"),
-        d,
-        x,
-        E.parse_rate_date(d).alias("_day"),
-        F.when(_bad_date(d), F.lit(1)).when(_bad_rate(x), F.lit(2)).alias("_bad"),
+    checked = (
+        F.when(_bad_date(d), F.raise_error(F.concat(F.lit("invalid date text: "), d)))
+        .when(_bad_rate(x), F.raise_error(F.concat(F.lit("rate out of range: "), x.cast("string"))))
+        .otherwise(F.lit(True))
     )
-    bad = F.col("_bad")
-
-    def guarded(value):
-        return (
-            F.when(bad == 1, F.raise_error(F.concat(F.lit("invalid date text: "), d)))
-            .when(bad == 2, F.raise_error(F.concat(F.lit("rate out of range: "), x.cast("string"))))
-            .otherwise(value)
-        )
-
-    return checked.select(
+    return raw.where(checked).select(
         F.col("currency").alias("currency_symbol"),
-        guarded(F.col("_day")).alias("rate_date"),
-        guarded(x.cast(rate_type)).alias("exchange_rate"),
+        E.parse_rate_date(d).alias("rate_date"),
+        x.cast(rate_type).alias("exchange_rate"),
     )
 
 
+def timed_rates(raw: DataFrame) -> DataFrame:
+    """``exchange_rates`` with ``time``, the time of day that the date text carries (see ``E.time_of_day``)."""
+    keyed = raw.withColumn("currency", F.struct(F.col("currency").alias("name"), E.time_of_day(F.col("date")).alias("time")))
+    typed = exchange_rates(keyed)
+    return typed.select(F.col("currency_symbol.name").alias("currency_symbol"), "rate_date", "exchange_rate",
+                        F.col("currency_symbol.time").alias("time"))
+
+
 def currency_metadata(raw: DataFrame) -> DataFrame:
     """Symbol and name of every raw row, unchanged, duplicates kept."""
     return raw.select(F.col("currency").alias("currency_symbol"), F.col("currency_name").cast("string"))

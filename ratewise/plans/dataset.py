@@ -14,7 +14,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewise.operators import approx, deliveries, history, model, profile, series, volatility
+from ratewise.operators import approx, deliveries, history, model, profile, series, versions, volatility
 from ratewise.plans import jobs, reports
 from ratewise.session import materialize, new_work_dir
 from ratewise.sources import raw as raw_io
@@ -305,6 +305,12 @@ def withdraw_delivery_batch(spark: SparkSession, data_dir: str, batch_id: int =
     return jobs.withdraw_delivery_batch(spark, *places, batch_id)
 
 
+def rate_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rate ever held for a currency and date, with the span of time in which it was current."""
+    delivered = _deliveries(spark, data_dir)
+    return versions.rate_versions(deliveries.typed_with_batch(_forex(spark, data_dir), delivered), delivered)
+
+
 def restated_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = model.deliveries_as_rates(_deliveries(spark, data_dir), keep_batch=True)
     return deliveries.restated_rates(_rates(spark, data_dir), delivered)
