@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 START, END = "<|im_start|>", "<|im_end|>"
 
@@ -43,6 +44,9 @@ LAYOUTS = (
     Layout("instruction", fixed=(("user", ("instruction",)), ("assistant", ("output",)))),
     Layout("instruction-input", fixed=(("user", ("instruction", "input")), ("assistant", ("output",)))),
 )
+LONGEST_JSON_TEXT = 20_000_000
+"""Characters of one text that the JSON parser takes."""
+
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 """Role names of other layouts and what they are called here."""
 
@@ -101,17 +105,23 @@ def unescaped(text: Column) -> Column:
 
 
 def format_chats(records: DataFrame, column: str = "record", layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
-    """Format the JSON records in ``column`` (a string).
+    """Format the records in ``column``: JSON in a string, or a variant.
 
     Adds layout, formatted (each turn as a start mark, the role, a line feed, the
     text and an end mark) and loss_spans: begin (from 1) and length, in code
     points of ``formatted``, of each assistant text. Null roles and texts are
     empty. Marks inside a role or text are escaped, so ``read_chats`` gives back
     exactly what went in. A record that is null, no JSON or of unknown layout stays,
-    with nulls in the three columns. A record may hold up to 128 MB.
+    with nulls in the three columns. A record may hold up to 128 MB, and in JSON a text
+    up to 20 million characters; a larger one stops the job.
     """
     name, turns = canonical_turns(F.col("_record"), layouts)
-    out = records.withColumn("_record", F.try_parse_json(column)).withColumns({"layout": name, "_turns": turns})
+    record = F.col(column)
+    if isinstance(records.schema[column].dataType, StringType):
+        parsed = F.try_parse_json(column)
+        too_long = parsed.isNull() & (F.length(column) > LONGEST_JSON_TEXT)
+        record = F.when(too_long, F.raise_error(F.lit("a chat record is too long for JSON"))).otherwise(parsed)
+    out = records.withColumn("_record", record).withColumns({"layout": name, "_turns": turns})
 
     def head(turn: Column) -> Column:
         return F.concat(F.lit(START), F.replace(escaped(turn["role"]), F.lit("\n"), F.lit("<|n|>")), F.lit("\n"))

@@ -59,7 +59,7 @@ def chat_digests(messages: DataFrame) -> DataFrame:
     chats = messages.groupBy("conv_id").agg(F.sort_array(F.collect_list(message)).alias("messages"))
     content = F.transform("messages", lambda m: F.struct(
         F.coalesce(m["role"], F.lit("")).alias("role"), F.coalesce(m["text"], F.lit("")).alias("content")))
-    records = chats.select("conv_id", F.to_json(F.struct(content.alias("messages"))).alias("record"))
+    records = chats.select("conv_id", F.to_variant_object(F.struct(content.alias("messages"))).alias("record"))
     read = read_chats(format_chats(records))
     turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return read.select(
