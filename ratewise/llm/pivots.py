@@ -87,17 +87,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
 
     Both tables have vec_id and embedding. A query's own vec_id is no candidate.
     Scores are exact, in double precision; ties go to the smaller vec_id. Vectors
-    that are null or zero, have null or non-finite components, or not as many as
-    most of ``vectors`` take no part. Pivots are picked from a sample of ``SAMPLE`` rows,
-    and all rows are indexed. Every block of queries visits every shard of the index.
+    that are null or zero, or have null or non-finite components, take no part. A query
+    finds vectors of its own length; each length has an index of its own. Pivots are
+    picked from a sample of ``SAMPLE`` rows, and all rows are indexed. Every block of
+    queries visits every shard of the index.
     """
-    spark = vectors.sparkSession
     base, asked = stored(usable(vectors), "vectors"), usable(queries)
-    usual = base.groupBy(F.size("vector").alias("width")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "width").first()
-    if not usual:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    width = usual["width"]
-    base, asked = base.where(F.size("vector") == width), asked.where(F.size("vector") == width)
+    size = F.size("vector")
+    found = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    for (width,) in sorted(base.select(size).distinct().collect()):
+        found = found.unionByName(_nearest(base.where(size == width), asked.where(size == width), width, k))
+    return found
+
+
+def _nearest(base: DataFrame, asked: DataFrame, width: int, k: int) -> DataFrame:
+    """``nearest`` for usable vectors of ``width`` components."""
     sample = base.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).collect()
     pivots = pick_pivots(np.array([r["vector"] for r in sample]), PIVOTS)
     squares = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
