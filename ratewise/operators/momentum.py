@@ -171,10 +171,6 @@ def prior_gains_at(days: DataFrame, cutoffs: DataFrame) -> DataFrame:
     )
 
 
-def mean_from(total: Column, n: Column) -> Column:
-    return E.mean_rounded(total, n, 4)
-
-
 def daily_rank_many(days: DataFrame, cutoffs: DataFrame, k: int = 10) -> DataFrame:
     """The daily top ``k`` at every date ``as_of`` of ``cutoffs``, each row with its rank as of that date.
 
@@ -189,7 +185,8 @@ def daily_rank_many(days: DataFrame, cutoffs: DataFrame, k: int = 10) -> DataFra
     rank = {"avg_cons_perc_change_rank": DAILY_RANKS["avg_cons_perc_change_rank"]}
     top = ranking.leaderboards(today, rank, k, [*today.columns, *rank])
     prior = materialize(prior_gains_at(days, cutoffs).where(F.col("prior_perc_change").isNotNull()))
-    own = prior.join(F.broadcast(top.select("_sn", "_s")), ["_sn", "_s"]).select("as_of", "_sn", "_s", F.col("prior_perc_change").alias("_own"))
+    own = prior.join(F.broadcast(top.select("_sn", "_s")), ["_sn", "_s"])
+    own = own.select("as_of", "_sn", "_s", F.col("prior_perc_change").alias("_own"))
     # At most k rows for each date. Every known gain of a date meets them, so the count tells how many are missing.
     larger = F.count_if(F.col("prior_perc_change") > F.col("_own"))
     ranks = prior.select("as_of", "prior_perc_change").join(F.broadcast(own), "as_of").groupBy("as_of", "_sn", "_s").agg(
@@ -216,7 +213,8 @@ def rank_stability(days: DataFrame, cutoffs: DataFrame) -> DataFrame:
     days, cutoffs = materialize(days), cutoffs.select("as_of").distinct()
     both = cutoffs.unionByName(cutoffs.select(F.date_sub("as_of", 1).alias("as_of"))).distinct()
     gains = prior_gains_at(days, both).where(F.col("prior_perc_change").isNotNull())
-    ranked = materialize(ranking.add_ranks(gains, {"_r": Rank("prior_perc_change")}, ["as_of"]).select("as_of", "_sn", "_s", SYM, "_r"))
+    ranked = ranking.add_ranks(gains, {"_r": Rank("prior_perc_change")}, ["as_of"])
+    ranked = materialize(ranked.select("as_of", "_sn", "_s", SYM, "_r"))
     today = ranked.join(F.broadcast(cutoffs), "as_of")
     before = ranked.select(F.date_add("as_of", 1).alias("as_of"), "_sn", "_s", F.col("_r").alias("_rp"))
     per = today.join(before, ["as_of", "_sn", "_s"]).groupBy("_sn", "_s", SYM).agg(
