@@ -99,7 +99,7 @@ def gain_today_and_prior(days: DataFrame, as_of=None) -> DataFrame:
     return ranked.select(SYM, "avg_cons_perc_change", "prior_perc_change", *DAILY_RANKS)
 
 
-def _cutoffs_up_to(dates: DataFrame, cutoffs: DataFrame) -> DataFrame:
+def cutoffs_up_to(dates: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """For each date of ``dates`` and ``cutoffs``: ``_at``, the number of cutoffs up to it, and ``_all`` of them.
 
     ``_cutoff`` is 1 on the cutoffs. One row for each calendar date, so one task can hold them.
@@ -152,7 +152,7 @@ def prior_gains_at(days: DataFrame, cutoffs: DataFrame) -> DataFrame:
             "_dknown": F.col("_known") - F.coalesce(F.lag("_known").over(wg), F.lit(0)),
         }
     )
-    steps = materialize(_cutoffs_up_to(days, cutoffs))
+    steps = materialize(cutoffs_up_to(days, cutoffs))
     d = d.join(F.broadcast(steps.select("rate_date", "_at", "_all")), "rate_date")
     ws = Window.partitionBy("_sn", "_s").orderBy("rate_date")
     acc = ws.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -14,7 +14,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewise.operators import approx, deliveries, history, model, profile, series, versions, volatility
+from ratewise.operators import approx, deliveries, history, model, profile, revisions, series, versions, volatility
 from ratewise.plans import jobs, reports
 from ratewise.session import materialize, new_work_dir
 from ratewise.sources import raw as raw_io
@@ -311,6 +311,12 @@ def rate_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.rate_versions(deliveries.typed_with_batch(_forex(spark, data_dir), delivered), delivered)
 
 
+def ranking_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top ten of each requested run, as known when it was requested and as known after all deliveries."""
+    return revisions.ranking_revisions(
+        rate_version_history(spark, data_dir), _deliveries(spark, data_dir), _report_days(spark, data_dir))
+
+
 def restated_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = model.deliveries_as_rates(_deliveries(spark, data_dir), keep_batch=True)
     return deliveries.restated_rates(_rates(spark, data_dir), delivered)
