@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from ratewise.llm.lexicon import Lexicon, compile_lexicon
+from ratewise.llm.tables import set_aside
 from ratewise.llm.words import slices
 
 SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -141,8 +142,9 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Add ``ids`` (array of int), the token ids of the whole ``text``; null and empty texts have none.
 
     ``tokenizer`` is the path of a tokenizer file on the driver. Its special tokens
-    are recognised in the text, none are added. All columns are kept.
+    are recognised in the text, none are added. All columns are kept, but for one named ids.
     """
+    docs, back = set_aside(docs, "text")
     context = docs.sparkSession.sparkContext
     content = Path(tokenizer).read_text(encoding="utf-8")
     rules = WordBpe(content)
@@ -177,11 +179,12 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
             lists = pa.ListArray.from_arrays(pa.array(starts), pa.array(np.concatenate(found)))
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "ids"])
 
-    return docs.mapInArrow(encode, StructType([*docs.schema.fields]).add("ids", ArrayType(IntegerType())))
+    return back(docs.mapInArrow(encode, StructType([*docs.schema.fields]).add("ids", ArrayType(IntegerType()))), "ids")
 
 
 def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
-    """Add ``decoded``, the tokens of ``ids`` with one space between them; null ids give an empty text."""
+    """Add ``decoded``, the tokens of ``ids`` with one space between them, in place of a column of that name; null ids give an empty text."""
+    encoded, back = set_aside(encoded, "ids")
     tokens = encoded.sparkSession.sparkContext.broadcast(WordBpe(Path(tokenizer).read_text(encoding="utf-8")).tokens())
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,4 +196,4 @@ def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
             texts = pc.binary_join(pa.ListArray.from_arrays(starts, names.take(ids.flatten())), " ")
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
 
-    return encoded.mapInArrow(decode, StructType([*encoded.schema.fields]).add("decoded", StringType()))
+    return back(encoded.mapInArrow(decode, StructType([*encoded.schema.fields]).add("decoded", StringType())), "decoded")

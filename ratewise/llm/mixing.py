@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewise.llm.tables import stored
+from ratewise.llm.tables import set_aside, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 SEEDS = 32
@@ -52,12 +52,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: flo
     """How often each document goes into the mix.
 
     ``docs`` has doc_id, text and source; all columns are kept, and size (words;
-    0 for a null text), source_size, target and copies are added. A source's
+    0 for a null text), source_size, target and copies are added, in place of columns
+    that have these names already. A source's
     repetition rate is its target over its size. Each document is taken floor(rate)
     times, and once more with the probability of the remainder, drawn by a hash of
     doc_id: reruns agree. A null source is a source of its own; one without words
     has the target 0 and is not taken.
     """
+    docs, back = set_aside(docs, "doc_id", "text", "source")
     sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
     targets = source_targets(sizes, weights, most)
     rate = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(most)))).otherwise(0.0)
@@ -74,10 +76,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: flo
     chosen = stored(chosen.select("_source", "source_size", "target", "rate", F.array_min(miss)["seed"].alias("_seed")), "rates")
     mixed = docs.withColumn("size", word_count(F.col("text"))).join(chosen, same)
     copies = F.floor("rate") + (_draw(F.col("_seed")) < part).cast("long")
-    return mixed.withColumn("copies", copies).drop("_source", "_seed", "rate")
+    return back(mixed.withColumn("copies", copies), "size", "source_size", "target", "copies")
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: float = 3.0) -> DataFrame:
     """The mix itself: each document as often as it is taken, with the columns of ``docs``."""
+    docs, back = set_aside(docs, "doc_id", "text", "source")
     taken = mix_sources(docs, weights, most).where("copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    return back(taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))))

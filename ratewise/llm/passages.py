@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratewise.llm.tables import stored
+from ratewise.llm.tables import set_aside, stored
 from ratewise.llm.words import Sequences, Words, covered_words, joined, signed, slices, window_runs
 
 GRAM = 12
@@ -75,8 +75,9 @@ def without_words(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Each document's text without the words of its ``spans`` (doc_id, start, n_words).
 
     Returns all columns of ``docs`` plus kept_text (the words left, with one
-    space between them), n_words and n_removed.
+    space between them), n_words and n_removed, which replace columns of these names.
     """
+    docs, back = set_aside(docs, "doc_id", "text")
     names = docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,4 +94,5 @@ def without_words(docs: DataFrame, spans: DataFrame) -> DataFrame:
     by_doc = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n_words")).alias("_spans"))
     by_doc = by_doc.withColumnRenamed("doc_id", "_doc")
     schema = StructType([*docs.schema.fields]).add("kept_text", "string").add("n_words", "long").add("n_removed", "long")
-    return docs.join(by_doc, docs["doc_id"] == by_doc["_doc"], "left").drop("_doc").mapInArrow(cut, schema)
+    cut_docs = docs.join(by_doc, docs["doc_id"] == by_doc["_doc"], "left").drop("_doc").mapInArrow(cut, schema)
+    return back(cut_docs, "kept_text", "n_words", "n_removed")

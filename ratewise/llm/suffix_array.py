@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.llm.passages import GRAM, repeated_windows, run_rows, without_words
-from ratewise.llm.tables import stored
+from ratewise.llm.tables import set_aside, stored
 
 _FIELDS = "doc_id long, start int, windows int, anchor long, earlier_doc long"
 
@@ -101,8 +101,10 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """The documents without the passages that an earlier document holds too.
 
     Texts without such a passage stay as they are; others keep their remaining
-    words with one space between them. Adds n_removed; keeps all other columns.
+    words with one space between them. Adds n_removed, in place of a column of that
+    name; keeps all other columns.
     """
+    docs, back = set_aside(docs, "doc_id", "text")
     cut = without_words(docs, repeated_passages(docs, min_words).drop("earlier_docs"))
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    return cut.withColumn("text", text).drop("kept_text", "n_words")
+    return back(cut.withColumn("text", text), "n_removed")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType
 
+from ratewise.llm.tables import set_aside
 from ratewise.llm.words import LOWER, Words, slices, text_bytes
 
 BUCKETS = 1 << 20
@@ -62,23 +63,35 @@ def _softplus(x: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, x)
 
 
-def _most_toxic(doubt: np.ndarray, home: np.ndarray, count: int) -> np.ndarray:
-    """For each of ``count`` documents the largest sum of ``doubt`` over ``STRETCH`` sentences in a row; ``home`` is sorted."""
+def _most_toxic(doubt: np.ndarray, home: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``STRETCH`` sentences in a row with the largest sum of ``doubt`` in each of ``count`` documents.
+
+    Returns the sums, and for each sentence whether it lies in that stretch, the
+    first of equal ones. ``home`` is each sentence's document, sorted.
+    """
     sums, ends = np.append(0, np.cumsum(doubt)), np.cumsum(np.bincount(home, minlength=count))
-    out = np.zeros(count)
-    np.maximum.at(out, home, sums[np.minimum(np.arange(len(home)) + STRETCH, ends[home])] - sums[:-1])
-    return out
+    stop = np.minimum(np.arange(len(home)) + STRETCH, ends[home])
+    stretch, most = sums[stop] - sums[:-1], np.zeros(count)
+    np.maximum.at(most, home, stretch)
+    first = np.full(count, len(home))
+    best = np.flatnonzero(stretch >= most[home])
+    np.minimum.at(first, home[best], best)
+    at = np.arange(len(home))
+    return most, (at >= first[home]) & (at < first[home] + STRETCH)
 
 
 def fit(texts: list[str | None], toxic: np.ndarray, rounds: int = 400) -> ToxicityModel:
-    """Fit sentence weights to document labels.
+    """Fit sentence weights to document labels, by the stretch of each document that ``score`` goes by.
 
     Only cues that are at least 4 times as frequent in toxic documents can have a
     weight, and none is negative: a harmless word doesn't excuse an insult. With
-    labels of one kind only, every document gets the probability of that kind.
+    labels of one kind only, every document gets the probability of that kind; without
+    labels nothing is toxic.
     """
     share = (toxic.sum() + 0.5) / (len(toxic) + 1)
     weights = np.zeros(BUCKETS, np.float32)
+    if not len(toxic):
+        return ToxicityModel(-50.0, weights)
     if not 0 < toxic.sum() < len(toxic):
         return ToxicityModel(float(np.log(share / (1 - share))), weights)
     column = pa.array(texts, pa.string())
@@ -112,12 +125,13 @@ def fit(texts: list[str | None], toxic: np.ndarray, rounds: int = 400) -> Toxici
     for _ in range(rounds):
         z = bias + np.bincount(row, weights=w[cue], minlength=len(home))
         # -log P(not toxic): the bias counts once in a document, and sentences without cues add nothing.
-        clean = spoken * _softplus(bias) + np.bincount(home, weights=_softplus(z) - _softplus(bias), minlength=len(texts))
+        most, inside = _most_toxic(_softplus(z) - _softplus(bias), home, len(texts))
+        clean = spoken * _softplus(bias) + most
         blame = np.where(toxic, -1 / np.maximum(np.expm1(np.minimum(clean, 50)), 1e-9), 1.0)
-        slope = blame[home] / (1 + np.exp(-z))
+        slope = inside * blame[home] / (1 + np.exp(-z))
         step = np.bincount(cue, weights=slope[row], minlength=size) + 0.01
         scale_w += (step**2).max()
-        lean = slope.sum() + (blame[spoken].sum() - blame[home].sum()) / (1 + np.exp(-bias))
+        lean = slope.sum() + (blame[spoken].sum() - blame[home[inside]].sum()) / (1 + np.exp(-bias))
         scale_b += lean**2
         w = np.maximum(0, w - 2 * step / np.sqrt(scale_w))
         bias -= lean / np.sqrt(scale_b)
@@ -142,8 +156,9 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add toxicity (0 to 1) and toxic_sentences (texts of the sentences at 0.5 or more) to each document.
 
     The whole ``text`` counts, and its most toxic stretch decides. A null or empty text, or one without words, has the
-    score 0. All columns are kept.
+    score 0. All columns are kept, but for those with the names of the new ones.
     """
+    docs, back = set_aside(docs, "text")
     bias, weights = model.bias, model.weights
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +170,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             at = np.flatnonzero(weights[found].any(axis=1))
             pairs = np.unique((np.repeat(sentence[at], 3) * BUCKETS + found[at].ravel()))
             z = bias + np.bincount(pairs // BUCKETS, weights=weights[pairs % BUCKETS], minlength=len(head))
-            total = (words.word_counts() > 0) * _softplus(bias) + _most_toxic(_softplus(z) - _softplus(bias), owner[head], batch.num_rows)
+            total = (words.word_counts() > 0) * _softplus(bias) + _most_toxic(_softplus(z) - _softplus(bias), owner[head], batch.num_rows)[0]
             named: list[list[str]] = [[] for _ in range(batch.num_rows)]
             data, _ = text_bytes(batch.column("text"))
             last = np.append(head[1:], len(sentence)) - 1
@@ -166,4 +181,4 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 [*batch.schema.names, "toxicity", "toxic_sentences"])
 
     schema = StructType([*docs.schema.fields]).add("toxicity", DoubleType()).add("toxic_sentences", ArrayType(StringType()))
-    return docs.mapInArrow(rate, schema)
+    return back(docs.mapInArrow(rate, schema), "toxicity", "toxic_sentences")
