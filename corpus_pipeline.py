@@ -16,7 +16,7 @@ from ratewise.llm.bpe import encode_texts
 from ratewise.llm.mixing import mixed_documents
 from ratewise.llm.parity_join import near_duplicate_groups
 from ratewise.llm.suffix_array import drop_repeated_passages
-from ratewise.llm.tables import stored
+from ratewise.llm.tables import set_aside, stored
 from ratewise.llm.toxicity import score, train
 from ratewise.sources.raw import dataset_path
 
@@ -24,7 +24,8 @@ from ratewise.sources.raw import dataset_path
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with a toxicity under 0.5, by a model fitted to the table ``labels``."""
     model = train(docs, spark.read.parquet(dataset_path(folder, "labels")))
-    return score(docs, model).where("toxicity < 0.5").select(*docs.columns)
+    docs, back = set_aside(docs, "doc_id", "text")
+    return back(score(docs, model).where("toxicity < 0.5"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,13 +36,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """
     groups = near_duplicate_groups(docs, percent=80, shingle=5)
     copies = stored(groups.where("component_id != doc_id").select("doc_id"), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    docs, back = set_aside(docs, "doc_id")
+    return back(docs.join(copies, "doc_id", "left_anti"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the passages of 50 words or more that one with a smaller doc_id holds too."""
-    cut = drop_repeated_passages(docs)
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    docs, back = set_aside(docs, "doc_id", "text")
+    return back(drop_repeated_passages(docs)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
