@@ -73,9 +73,11 @@ def redenomination_adjusted_rates(raw: DataFrame) -> DataFrame:
     near = [F.lag(x, 1).over(_by_date()), F.lag(x, 2).over(_by_date()), F.lead(x).over(_by_date())]
     days = quoted_days(raw).withColumns(dict(zip(("_before", "_before_2", "_next"), near)))
     dropped = F.coalesce(_dropped_zeros([F.col("_before"), F.col("_before_2")], [x, F.col("_next")]), F.lit(0))
-    later = _by_date().rowsBetween(1, Window.unboundedFollowing)
     days = days.withColumn("_zeros", dropped)
-    days = days.withColumn("digits", F.coalesce(F.sum("_zeros").over(later), F.lit(0)).cast("int"))
+    # All less those so far: a frame that ends with the series would be added up anew for each day.
+    so_far = _by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = _by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    days = days.withColumn("digits", (F.sum("_zeros").over(whole) - F.sum("_zeros").over(so_far)).cast("int"))
     return days.select(SYM, "rate_date", "exchange_rate", "digits",
                        (x.cast("double") / F.pow(F.lit(10.0), "digits")).alias("adjusted_rate"))
 
