@@ -91,7 +91,7 @@ def gains_today_and_prior(days: DataFrame, as_of=None) -> DataFrame:
         F.sum(F.when(seen, F.col("_rows"))).alias(f"_rows{side}"),
         F.min(F.when(seen, F.col("_min"))).alias(f"_min{side}"),
         F.max(F.when(seen, F.col("_max"))).alias(f"_max{side}"))]
-    groups = days.groupBy("_sn", "_s", SYM, "streak_group_id").agg(*measured)
+    groups = days.where(~F.col("_alone")).groupBy("_sn", "_s", SYM, "streak_group_id").agg(*measured)
     totals = []
     for side in sides:
         streak = F.col(f"_rows{side}") > 1

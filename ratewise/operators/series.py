@@ -218,33 +218,48 @@ def _summarize_days(keyed: DataFrame, keys: _Keys) -> DataFrame:
     row of blocks. The inner ones are settled here. Of the others only the length is
     kept: the first may go on a run of the days before (``_head`` rates, ``_head_ends``
     if a repeated value ends it), the last may run on into the next day (``_tail`` rates).
+
+    One sort by day and rate serves all windows, and the last rate of a day carries
+    its row, so no task keeps a table of its days in memory.
     """
-    rates = _shared(keyed, keys).groupBy(*keys.day, RATE).agg((F.count(F.lit(1)) > 1).alias("_again"))
-    repeated = F.col("_again") & F.col(RATE).isNotNull()
-    before = Window.partitionBy(*keys.day).orderBy(F.col(RATE).asc_nulls_last()).rowsBetween(_UNB, -1)
-    rates = rates.withColumn("_block", F.coalesce(F.count_if(repeated).over(before), F.lit(0)))
-    blocks = rates.groupBy(*keys.day, "_block").agg(
-        F.count(RATE).alias("_n"),
-        F.bool_or(repeated).alias("_ends"),
-        F.bool_or(F.col(RATE).isNull()).alias("_null"),
-        F.min(RATE).alias("_min"),
-        F.max(RATE).alias("_max"),
-    )
-    head, n = F.col("_block") == 0, F.col("_n")
-    inner = ~head & F.col("_ends")
-    days = blocks.groupBy(*keys.day).agg(
-        F.sum("_n").alias("_rates"),
-        F.count_if("_ends").alias("_repeats"),
-        F.bool_or("_null").alias("_null"),
-        F.min("_min").alias("_min"),
-        F.max("_max").alias("_max"),
-        F.max(F.when(head, n)).alias("_head"),
-        F.bool_or(head & F.col("_ends")).alias("_head_ends"),
-        F.coalesce(F.max(F.when(~head & ~F.col("_ends"), n)), F.lit(0)).alias("_tail"),
-        F.coalesce(F.sum(F.when(inner & (n >= 3), n - 1)), F.lit(0)).alias("_inner_continued"),
-        F.count_if(inner & (n == 2)).alias("_inner_pairs"),
+    order = Window.partitionBy(*keys.day).orderBy(F.col(RATE).asc_nulls_last())
+    so_far, before = order.rowsBetween(_UNB, _CUR), order.rowsBetween(_UNB, -1)
+    x, at, again = F.col(RATE), F.col("_at"), F.col("_again")
+    rates = _shared(keyed.select(*keys.day, RATE), keys).withColumns({
+        "_at": F.dense_rank().over(order).cast("bigint"),
+        "_first": F.row_number().over(order) == F.rank().over(order),
+        "_again": E.is_true(x == F.lead(x).over(order)),
+    }).where("_first")
+    rates = rates.withColumns({
+        "_block": at - F.max(F.when(again, at)).over(before),  # NULL in the first block
+        "_from": F.min(F.when(again, at)).over(so_far),
+        "_upto": F.max(F.when(again, at)).over(so_far),
+        "_repeats": F.count_if(again).over(so_far),
+        "_min": F.min(x).over(so_far),
+        "_max": F.max(x).over(so_far),
+        "_ends_day": F.lead(at).over(order).isNull(),
+    })
+    n = F.col("_block")
+    days = rates.withColumns({
+        "_inner_continued": F.coalesce(F.sum(F.when(again & (n >= 3), n - 1)).over(so_far), F.lit(0)),
+        "_inner_pairs": F.count_if(again & (n == 2)).over(so_far),
+    }).where("_ends_day")
+    known = at - x.isNull().cast("bigint")
+    return days.select(
+        *keys.day,
+        known.alias("_rates"),
+        "_repeats",
+        x.isNull().alias("_null"),
+        "_min",
+        "_max",
+        F.coalesce("_from", known).alias("_head"),
+        (F.col("_repeats") > 0).alias("_head_ends"),
+        F.coalesce(known - F.col("_upto"), F.lit(0)).alias("_tail"),
+        "_inner_continued",
+        "_inner_pairs",
+        F.when(~F.col("_sn"), F.col("_s")).alias(SYM),
+        F.when(~F.col("_dn"), F.col("_d")).alias(DATE),
     )
-    return days.withColumns({SYM: F.when(~F.col("_sn"), F.col("_s")), DATE: F.when(~F.col("_dn"), F.col("_d"))})
 
 
 def _join_days(days: DataFrame, keys: _Keys) -> DataFrame:
@@ -255,7 +270,7 @@ def _join_days(days: DataFrame, keys: _Keys) -> DataFrame:
     """
     series = keys.over_series()
     last = F.when(~F.col("_null"), F.col("_max"))
-    days = days.withColumn("_rose", F.col("_min") > F.lag(last).over(series))
+    days = days.drop(SYM, DATE).withColumn("_rose", F.col("_min") > F.lag(last).over(series))
     rose, null, head_ends = E.is_true(F.col("_rose")), F.col("_null"), F.col("_head_ends")
     # Rises in the first block: its first rate is one only if it is above the day before.
     days = days.withColumn("_first", F.greatest(F.col("_head") - F.when(rose, 0).otherwise(1), F.lit(0)))
@@ -266,13 +281,16 @@ def _join_days(days: DataFrame, keys: _Keys) -> DataFrame:
             "_end": F.when(null, 0).when(head_ends, F.col("_tail")).otherwise(F.col("_first")),
         }
     )
-    # Rises right before each day, then right after it: sums since the nearest day that is not all rises.
-    for name, edge, order in (("_run_in", "_end", series), ("_run_on", "_begin", keys.over_series(True))):
-        so_far = order.rowsBetween(_UNB, _CUR)
-        days = days.withColumn("_sum", F.sum("_rates").over(so_far))
-        offset = F.last(F.when(F.col("_broken"), F.col(edge) - F.col("_sum")), ignorenulls=True).over(so_far)
-        days = days.withColumn("_run", F.col("_sum") + F.coalesce(offset, F.lit(0)))
-        days = days.withColumn(name, F.coalesce(F.lag("_run").over(order), F.lit(0)))
+    # Rises right before each day and right after it, as far as a streak of three needs them. A day
+    # that is all rises has at least one, so three days on either side decide.
+    near = {}
+    for name, edge, neighbour in (("_run_in", "_end", F.lag), ("_run_on", "_begin", F.lead)):
+        run = F.lit(0)
+        for i in (3, 2, 1):
+            whole = F.coalesce(neighbour("_broken", i).over(series), F.lit(True)) == F.lit(False)
+            run = F.coalesce(neighbour(edge, i).over(series), F.lit(0)) + F.when(whole, run).otherwise(0)
+        near[name] = run
+    days = days.withColumns(near)
     days = days.withColumns(
         {"_run_in": F.when(rose, F.col("_run_in")).otherwise(0), "_run_on": F.when(null, 0).otherwise(F.col("_run_on"))}
     )
@@ -295,7 +313,13 @@ def _join_days(days: DataFrame, keys: _Keys) -> DataFrame:
     rows = F.col("_rates") + F.col("_repeats") + null.cast("int") - merged
     part = first_streak | last_streak | (F.col("_inner_continued") > 0)
     days = days.withColumns({"_rows": rows, "_c": rows - continued, "_part": part.cast("int")})
-    return days.withColumn("streak_group_id", F.sum("_c").over(series).cast("bigint"))
+    return days.withColumns({
+        "streak_group_id": F.sum("_c").over(series).cast("bigint"),
+        # The only row of its group: the next day starts another one.
+        "_alone": (F.col("_rows") == 1) & (F.col("_c") == 1) & F.coalesce(F.lead("_c").over(series) > 0, F.lit(True)),
+        SYM: F.when(~F.col("_sn"), F.col("_s")),
+        DATE: F.when(~F.col("_dn"), F.col("_d")),
+    })
 
 
 def _keyed_rates(rates: DataFrame, keys: _Keys) -> DataFrame:
@@ -352,7 +376,7 @@ def streak_days_from_summaries(summaries: DataFrame, by: Sequence[str] = ()) ->
     """``streak_days`` from the ``day_summaries`` of all days."""
     keys = _Keys(by)
     days = _join_days(summaries, keys)
-    return days.select(*keys.series, SYM, DATE, "streak_group_id", "_rows", "_min", "_max", "_part")
+    return days.select(*keys.series, SYM, DATE, "streak_group_id", "_rows", "_min", "_max", "_part", "_alone")
 
 
 def streak_days(rates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -367,6 +391,7 @@ def streak_days(rates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def segments_from_days(days: DataFrame, by: Sequence[str] = (), before: Column | None = None) -> DataFrame:
     """Streaks measured from a per-day summary; ``before`` optionally keeps only days dated before a cutoff."""
     keys = _Keys(by)
+    days = days.where(~F.col("_alone"))  # no streaks, and most of the groups
     if before is not None:
         days = days.where(F.col(DATE) < before)
     g = days.groupBy(*keys.series, SYM, "streak_group_id").agg(
