@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ratewise.functions import expressions as E
 from ratewise.operators import ranking, series
 from ratewise.operators.ranking import Rank
-from ratewise.session import materialize
+from ratewise.session import materialize, store
 
 SYM = series.SYM
 
@@ -123,6 +123,11 @@ def cutoffs_up_to(dates: DataFrame, cutoffs: DataFrame) -> DataFrame:
         F.sum("_cutoff").over(whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).cast("int").alias("_all"))
 
 
+def _stored_groups(days: DataFrame) -> DataFrame:
+    """The days that share a group with others, written once to be read several times; most days are alone in theirs."""
+    return store(days.where(~F.col("_alone")))
+
+
 def prior_gains_at(days: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Prior mean streak gain per currency at each date ``as_of`` of ``cutoffs``, in one sweep over the days.
 
@@ -133,9 +138,12 @@ def prior_gains_at(days: DataFrame, cutoffs: DataFrame) -> DataFrame:
     known gains). Running totals per currency, in date order, give the state
     after each day; it holds for the cutoffs after that day up to the next one.
     These have consecutive numbers, so no row is paired with cutoffs it does not
-    serve. ``days`` is read twice.
+    serve. Days alone in their group are no part of a streak at any cutoff, so they may be
+    missing. ``days`` is read twice.
     """
-    d = days.where(F.col("rate_date").isNotNull() & ~F.col("_sn"))
+    steps = materialize(cutoffs_up_to(days, cutoffs))
+    d = days.where(F.col("rate_date").isNotNull() & ~F.col("_sn") & ~F.col("_alone"))
+    d = d.join(F.broadcast(steps.select("rate_date", "_at", "_all")), "rate_date")
     wg = Window.partitionBy("_sn", "_s", "streak_group_id").orderBy("rate_date")
     run = wg.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = d.withColumns(
@@ -143,8 +151,11 @@ def prior_gains_at(days: DataFrame, cutoffs: DataFrame) -> DataFrame:
             "_cr": F.sum("_rows").over(run),
             "_cmin": F.min("_min").over(run),
             "_cmax": F.max("_max").over(run),
+            "_next_at": F.lead("_at").over(wg),
         }
     )
+    # A cutoff sees a streak as it stands on its last day before: the other days need no gain.
+    d = d.where(F.col("_next_at").isNull() | (F.col("_next_at") > F.col("_at")))
     streak = F.col("_cr") > 1
     pct = F.when(streak, E.percent_range(F.col("_cmin"), F.col("_cmax")))
     d = d.withColumns(
@@ -162,8 +173,6 @@ def prior_gains_at(days: DataFrame, cutoffs: DataFrame) -> DataFrame:
             "_dknown": F.col("_known") - F.coalesce(F.lag("_known").over(wg), F.lit(0)),
         }
     )
-    steps = materialize(cutoffs_up_to(days, cutoffs))
-    d = d.join(F.broadcast(steps.select("rate_date", "_at", "_all")), "rate_date")
     ws = Window.partitionBy("_sn", "_s").orderBy("rate_date")
     acc = ws.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = d.select(
@@ -172,13 +181,12 @@ def prior_gains_at(days: DataFrame, cutoffs: DataFrame) -> DataFrame:
         F.sum("_dk").over(acc).alias("_sk"),
         F.sum("_dknown").over(acc).alias("_sknown"),
         F.coalesce(F.lead("_at").over(ws), "_all").alias("_until"),
-    ).where(F.col("_until") > F.col("_at"))
-    d = d.withColumn("_at", F.explode(F.sequence(F.col("_at") + 1, F.col("_until"))))
+    ).where((F.col("_until") > F.col("_at")) & (F.col("_sk") > 0))
+    # One mean for all the cutoffs that a state serves.
+    d = d.withColumn("prior_perc_change", F.when(F.col("_sknown") > 0, E.mean_rounded(F.col("_sp"), F.col("_sk"), 4)))
+    d = d.select("_sn", "_s", SYM, "prior_perc_change", F.explode(F.sequence(F.col("_at") + 1, F.col("_until"))).alias("_at"))
     d = d.join(F.broadcast(steps.where("_cutoff = 1").select("_at", F.col("rate_date").alias("as_of"))), "_at")
-    prior = F.when((F.col("_sk") > 0) & (F.col("_sknown") > 0), E.mean_rounded(F.col("_sp"), F.col("_sk"), 4))
-    return d.select("as_of", "_sn", "_s", SYM, prior.alias("prior_perc_change")).where(
-        F.col("prior_perc_change").isNotNull() | (F.col("_sk") > 0)
-    )
+    return d.select("as_of", "_sn", "_s", SYM, "prior_perc_change")
 
 
 def daily_rank_many(days: DataFrame, cutoffs: DataFrame, k: int = 10) -> DataFrame:
@@ -190,11 +198,11 @@ def daily_rank_many(days: DataFrame, cutoffs: DataFrame, k: int = 10) -> DataFra
     so a known one ranks after all missing ones and after the larger known ones
     of that cutoff, which are counted for the top currencies alone.
     """
-    days, cutoffs = materialize(days), cutoffs.select("as_of").distinct()
+    days, cutoffs = _stored_groups(days), cutoffs.select("as_of").distinct()
     today = materialize(_means(series.segments_from_days(days), ["_sn", "_s", SYM]).select("_sn", "_s", SYM, "avg_cons_perc_change"))
     rank = {"avg_cons_perc_change_rank": DAILY_RANKS["avg_cons_perc_change_rank"]}
     top = ranking.leaderboards(today, rank, k, [*today.columns, *rank])
-    prior = materialize(prior_gains_at(days, cutoffs).where(F.col("prior_perc_change").isNotNull()))
+    prior = store(prior_gains_at(days, cutoffs).where(F.col("prior_perc_change").isNotNull()))
     own = prior.join(F.broadcast(top.select("_sn", "_s")), ["_sn", "_s"])
     own = own.select("as_of", "_sn", "_s", F.col("prior_perc_change").alias("_own"))
     # At most k rows for each date. Every known gain of a date meets them, so the count tells how many are missing.
@@ -220,11 +228,11 @@ def rank_stability(days: DataFrame, cutoffs: DataFrame) -> DataFrame:
     dates and the days before them are served by one pass of ``prior_gains_at``.
     ``days_compared`` counts the dates ranked on both days.
     """
-    days, cutoffs = materialize(days), cutoffs.select("as_of").distinct()
+    days, cutoffs = _stored_groups(days), cutoffs.select("as_of").distinct()
     both = cutoffs.unionByName(cutoffs.select(F.date_sub("as_of", 1).alias("as_of"))).distinct()
     gains = prior_gains_at(days, both).where(F.col("prior_perc_change").isNotNull())
     ranked = ranking.add_ranks(gains, {"_r": Rank("prior_perc_change")}, ["as_of"])
-    ranked = materialize(ranked.select("as_of", "_sn", "_s", SYM, "_r"))
+    ranked = store(ranked.select("as_of", "_sn", "_s", SYM, "_r"))
     today = ranked.join(F.broadcast(cutoffs), "as_of")
     before = ranked.select(F.date_add("as_of", 1).alias("as_of"), "_sn", "_s", F.col("_r").alias("_rp"))
     per = today.join(before, ["as_of", "_sn", "_s"]).groupBy("_sn", "_s", SYM).agg(
