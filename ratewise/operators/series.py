@@ -61,7 +61,6 @@ class _Keys:
         self.series = ["_sn", "_s", *self.by]
         self.day = [*self.series, "_dn", "_d"]
         self.day_order = [F.col("_dn").asc(), F.col("_d").asc()]
-        self.day_order_desc = [F.col("_dn").desc(), F.col("_d").desc()]
 
     def add(self, df: DataFrame) -> DataFrame:
         return df.withColumns(
@@ -73,9 +72,8 @@ class _Keys:
             }
         )
 
-    def over_series(self, desc: bool = False, *extra: str) -> Window:
-        order = self.day_order_desc if desc else self.day_order
-        return Window.partitionBy(*self.series, *extra).orderBy(*order)
+    def over_series(self) -> Window:
+        return Window.partitionBy(*self.series).orderBy(*self.day_order)
 
     def internal(self) -> list[str]:
         return ["_sn", "_s", "_dn", "_d"]
@@ -117,99 +115,58 @@ def _flag_rises(keyed: DataFrame, keys: _Keys, with_previous_date: bool = False)
     return out.drop("_pos", "_lag", "_prev_last", "_prev_day")
 
 
-def _flag_streaks(rises: DataFrame, keys: _Keys) -> DataFrame:
-    """Stage 2 on keyed rows: adds ``streak_part`` and ``start_increase``.
+def _flag_streaks(keyed: DataFrame, keys: _Keys, merged: bool = False) -> DataFrame:
+    """Stage 2 from keyed rates, with the ``streak_group_id`` of each row's day; with ``merged``, stage 3.
 
-    The input is already partitioned by (symbol, date), so this stage plans no
-    shuffle of the row-level data: its two branches (windows within a day and
-    the day summary) each read the previous stage's output. Recomputing that
-    output reads the same shuffle files again, which costs less than writing
-    and reading all rows through a new shuffle.
+    Within a day each distinct rate is above the one before it, and a repeated one adds
+    a row that isn't. What goes on before and after the day comes from ``_join_days``, so
+    the rows meet the days once. Two rates on either side decide whether a rise has
+    two others next to it.
     """
-    d = rises.select(*keys.day, SYM, DATE, RATE, "increased").distinct()
-    rise = E.is_true(F.col("increased"))
-    flag_order = F.when(F.col("increased").isNull(), 0).when(F.col("increased"), 1).otherwise(2)
-    w = Window.partitionBy(*keys.day).orderBy(F.col(RATE).asc_nulls_last(), flag_order)
-    d = d.withColumns(
-        {
-            "_rise": rise,
-            "_pos": F.row_number().over(w),
-            "_lag_inc": F.lag("increased").over(w),
-            # Local run number: non-rises at or before this row within its day.
-            "_rid": F.sum(F.when(rise, 0).otherwise(1)).over(w.rowsBetween(_UNB, _CUR)),
-        }
-    )
-    d = d.withColumn(
-        "_run", F.sum(F.when(F.col("_rise"), 1).otherwise(0)).over(Window.partitionBy(*keys.day, "_rid"))
-    )
-
-    days = d.groupBy(*keys.day).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min(F.when(~F.col("_rise"), F.col("_pos"))).alias("_first_nr"),
-        F.max(F.when(~F.col("_rise"), F.col("_pos"))).alias("_last_nr"),
-        F.max_by("increased", "_pos").alias("_last_inc"),
-    )
-    all_rise = F.col("_first_nr").isNull()
-    days = days.withColumns(
-        {
-            "_all": all_rise,
-            # Rises at the start and at the end of the day's rows.
-            "_lead": F.coalesce(F.col("_first_nr") - 1, F.col("_n")),
-            "_trail": F.col("_n") - F.coalesce(F.col("_last_nr"), F.lit(0)),
-        }
-    )
-    # Rises running up to the end of each day (through days that are all rises) and running on
-    # from the start of each day: running sums of day sizes, offset at the nearest day that is
-    # not all rises. One ascending and one descending pass over the series' days.
-    brk = ~F.col("_all")
-    up = keys.over_series().rowsBetween(_UNB, _CUR)
-    down = keys.over_series(True).rowsBetween(_UNB, _CUR)
-    days = days.withColumns({"_upn": F.sum("_n").over(up), "_downn": F.sum("_n").over(down)})
-    days = days.withColumns(
-        {
-            "_out": F.col("_upn")
-            + F.coalesce(F.last(F.when(brk, F.col("_trail") - F.col("_upn")), ignorenulls=True).over(up), F.lit(0)),
-            "_fwd": F.col("_downn")
-            + F.coalesce(F.last(F.when(brk, F.col("_lead") - F.col("_downn")), ignorenulls=True).over(down), F.lit(0)),
-        }
-    )
-    sw = keys.over_series()
-    days = days.select(
-        *keys.day,
-        F.col("_last_nr"),
-        F.coalesce(F.lag("_out").over(sw), F.lit(0)).alias("_in_run"),
-        F.coalesce(F.lag("_fwd").over(keys.over_series(True)), F.lit(0)).alias("_after_run"),
-        F.lag("_last_inc").over(sw).alias("_prev_last_inc"),
-    )
-    out = d.join(days, keys.day)
-    touches_start = F.col("_rid") == 0
-    touches_end = F.coalesce(F.col("_last_nr"), F.lit(0)) < F.col("_pos")
-    run = (
-        F.col("_run")
-        + F.when(touches_start, F.col("_in_run")).otherwise(0)
-        + F.when(touches_end, F.col("_after_run")).otherwise(0)
+    days = _join_days(_summarize_days(keyed, keys), keys)
+    days = days.select(*keys.day, "streak_group_id", "_rose", "_run_in", "_run_on", "_after_rise")
+    order = Window.partitionBy(*keys.day).orderBy(F.col(RATE).asc_nulls_last())
+    x, at, again = F.col(RATE), F.col("_at"), F.col("_again")
+    rates = _shared(keyed.select(*keys.day, RATE), keys).withColumns({
+        "_at": F.dense_rank().over(order).cast("bigint"),
+        "_first": F.row_number().over(order) == F.rank().over(order),
+        "_again": E.is_true(x == F.lead(x).over(order)),
+    }).where("_first")
+    rates = rates.withColumns({
+        "_upto": F.max(F.when(again, at)).over(order.rowsBetween(_UNB, -1)),  # last repeated rate before
+        "_next": F.lead(x).over(order).isNotNull(),
+        "_next_again": F.lead(again).over(order),
+        "_next_2": F.lead(x, 2).over(order).isNotNull(),
+    })
+    rows = rates.join(days, keys.day)
+    rose = E.is_true(F.col("_rose"))
+    increased = F.when(x.isNull(), F.lit(None)).when(at == 1, F.col("_rose")).otherwise(F.lit(True))
+    begun = at - 1 - F.when(rose, 0).otherwise(1) + F.col("_run_in")
+    before = F.when(at == 1, F.col("_run_in")).otherwise(F.coalesce(at - 1 - F.col("_upto"), begun))
+    further = F.when(F.col("_next_again"), 0).when(F.col("_next_2"), 1).otherwise(F.col("_run_on"))
+    after = F.when(again, 0).when(F.col("_next"), further + 1).otherwise(F.col("_run_on"))
+    after_rise = (
+        F.when(at == 1, F.col("_after_rise")).when(F.col("_upto") == at - 1, F.lit(False)).otherwise((at > 2) | rose)
     )
-    prev_inc = F.when(F.col("_pos") == 1, F.col("_prev_last_inc")).otherwise(F.col("_lag_inc"))
-    return out.select(
-        *keys.day,
-        SYM,
-        DATE,
+    rows = rows.withColumns({"increased": increased, "_part": E.is_true(increased) & (before + 1 + after >= 3)})
+    rows = rows.withColumn("_start", F.col("increased") & ~after_rise)
+    repeated = again & ~F.col("increased").eqNullSafe(False)
+    if merged:
+        repeated = repeated & (F.col("_part") | ~F.col("_start").eqNullSafe(False))
+    names = ("increased", "streak_part", "start_increase")
+    own = F.struct(*(F.col(c).alias(n) for c, n in zip(("increased", "_part", "_start"), names)))
+    level = F.struct(*(F.lit(False).alias(n) for n in names))
+    rows = rows.withColumn("_row", F.explode(F.array_compact(F.array(own, F.when(repeated, level)))))
+    return rows.select(
+        *keys.by,
+        F.when(~F.col("_sn"), F.col("_s")).alias(SYM),
+        F.when(~F.col("_dn"), F.col("_d")).alias(DATE),
         RATE,
-        "increased",
-        (F.col("_rise") & (run >= 3)).alias("streak_part"),
-        (F.col("increased") & ~E.is_true(prev_inc)).alias("start_increase"),
+        *(F.col(f"_row.{n}").alias(n) for n in names),
+        "streak_group_id",
     )
 
 
-def _group_days(flags: DataFrame, keys: _Keys) -> tuple[DataFrame, DataFrame]:
-    """Stage 3 on keyed rows: (deduplicated rows, ``streak_group_id`` of each day), both from one shuffle of the rows."""
-    s = _shared(flags.select(*keys.day, SYM, DATE, RATE, "streak_part", "start_increase"), keys).distinct()
-    continues = F.col("streak_part") & F.col("start_increase").eqNullSafe(False)
-    days = s.groupBy(*keys.day).agg(F.sum(F.when(continues, 0).otherwise(1)).alias("_c"))
-    days = days.withColumn("streak_group_id", F.sum("_c").over(keys.over_series()).cast("bigint"))
-    return s, days
-
-
 def _summarize_days(keyed: DataFrame, keys: _Keys) -> DataFrame:
     """One row per (symbol, date) with what its streaks need, from one pass over the rows.
 
@@ -290,7 +247,7 @@ def _join_days(days: DataFrame, keys: _Keys) -> DataFrame:
             whole = F.coalesce(neighbour("_broken", i).over(series), F.lit(True)) == F.lit(False)
             run = F.coalesce(neighbour(edge, i).over(series), F.lit(0)) + F.when(whole, run).otherwise(0)
         near[name] = run
-    days = days.withColumns(near)
+    days = days.withColumns(near).withColumn("_after_rise", F.col("_run_in") > 0)
     days = days.withColumns(
         {"_run_in": F.when(rose, F.col("_run_in")).otherwise(0), "_run_on": F.when(null, 0).otherwise(F.col("_run_on"))}
     )
@@ -345,16 +302,13 @@ def rise_flags_with_gaps(rates: DataFrame) -> DataFrame:
 def streak_flags(rates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rise flags, deduplicated, with ``streak_part`` and ``start_increase``."""
     keys = _Keys(by)
-    return _drop_internal(_flag_streaks(_flag_rises(_keyed_rates(rates, keys), keys), keys), keys)
+    return _flag_streaks(_keyed_rates(rates, keys), keys).drop("streak_group_id")
 
 
 def streak_groups(rates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Streak flags, deduplicated again, with the ``streak_group_id`` of every row."""
     keys = _Keys(by)
-    rows, days = _group_days(_flag_streaks(_flag_rises(_keyed_rates(rates, keys), keys), keys), keys)
-    out = rows.join(days.select(*keys.day, "streak_group_id"), keys.day)
-    return _drop_internal(out, keys).select(*keys.by, SYM, DATE, RATE, "streak_part", "start_increase",
-                                            "streak_group_id")
+    return _flag_streaks(_keyed_rates(rates, keys), keys, merged=True).drop("increased")
 
 
 DAY = ["_sn", "_s", "_dn", "_d"]
