@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions import expressions as E
 from ratewise.operators import model
+from ratewise.session import spread
 
 SYM = "currency_symbol"
 
@@ -71,7 +72,7 @@ def redenomination_adjusted_rates(raw: DataFrame) -> DataFrame:
     """
     x = F.col("exchange_rate")
     near = [F.lag(x, 1).over(_by_date()), F.lag(x, 2).over(_by_date()), F.lead(x).over(_by_date())]
-    days = quoted_days(raw).withColumns(dict(zip(("_before", "_before_2", "_next"), near)))
+    days = spread(quoted_days(raw), SYM).withColumns(dict(zip(("_before", "_before_2", "_next"), near)))
     dropped = F.coalesce(_dropped_zeros([F.col("_before"), F.col("_before_2")], [x, F.col("_next")]), F.lit(0))
     days = days.withColumn("_zeros", dropped)
     # All less those so far: a frame that ends with the series would be added up anew for each day.
