@@ -1,7 +1,7 @@
 """Clean daily series of each currency, and what they show over the years.
 
-Raw quotes are first reduced to one row per currency and quoted day, with
-partial sums on each task. Windows over a currency's days come after that, so
+Raw quotes are first reduced to one row per currency and quoted day, sorted once
+in tasks of bounded size. Windows over a currency's days come after that, so
 none holds more rows than the calendar has days.
 """
 
@@ -24,7 +24,7 @@ def _by_date() -> WindowSpec:
 
 def clean_symbol(symbol: Column) -> Column:
     """A currency symbol in upper case without surrounding white space."""
-    return F.upper(F.regexp_replace(symbol, r"^\s+|\s+$", ""))
+    return F.upper(F.btrim(symbol, F.lit(" \t\n\x0b\f\r")))
 
 
 def quoted_days(raw: DataFrame) -> DataFrame:
@@ -34,9 +34,11 @@ def quoted_days(raw: DataFrame) -> DataFrame:
     a date or a positive rate are left out; invalid dates and rates stop the job.
     """
     typed = model.timed_rates(raw).withColumn(SYM, clean_symbol(F.col(SYM)))
-    typed = typed.where((F.col(SYM) != "") & F.col("rate_date").isNotNull() & (F.col("exchange_rate") > 0))
-    last = F.max(F.struct("time", (-F.col("exchange_rate")).alias("_negative")))
-    days = typed.groupBy(SYM, "rate_date").agg(last.alias("_last"))
+    # A filter here would parse every symbol, date and rate a second time. The maximum skips the NULLs.
+    counts = (F.col(SYM) != "") & F.col("rate_date").isNotNull() & (F.col("exchange_rate") > 0)
+    quote = F.when(counts, F.struct("time", (-F.col("exchange_rate")).alias("_negative")))
+    quotes = spread(typed.select(SYM, "rate_date", quote.alias("_quote")), SYM, "rate_date")
+    days = quotes.groupBy(SYM, "rate_date").agg(F.max("_quote").alias("_last")).where(F.col("_last").isNotNull())
     return days.select(SYM, "rate_date", (-F.col("_last._negative")).cast(E.RATE_TYPE).alias("exchange_rate"))
 
 
